@@ -22,14 +22,15 @@ def canonical_vin(vin: Column | str = "vin") -> Column:
     return F.upper(F.regexp_replace(col, _EDGE_SPACE, ""))
 
 
-def _nfc_strip_lower(values: pd.Series) -> pd.Series:
-    return values.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().lower())
+def _canonical_location_udf():
+    # Defined locally so the function travels to the Python workers by value.
+    def nfc_strip_lower(values: pd.Series) -> pd.Series:
+        return values.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().lower())
 
-
-_canonical_location_udf = F.pandas_udf(_nfc_strip_lower, "string")
+    return F.pandas_udf(nfc_strip_lower, "string")
 
 
 def canonical_location(location: Column | str = "location") -> Column:
     """Unicode NFC, white space removed at both ends, then the default lower-case mapping."""
     col = F.col(location) if isinstance(location, str) else location
-    return _canonical_location_udf(col)
+    return _canonical_location_udf()(col)

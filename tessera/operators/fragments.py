@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.layout import Layout
+from tessera.layout import ColumnGroup, Layout
 
 
 def with_range(df: DataFrame, layout: Layout) -> DataFrame:
@@ -106,8 +106,8 @@ def reconstruct(
     return joined.select(*cols)
 
 
-def rebuilt_pair_count(groups: Mapping[str, DataFrame], layout: Layout) -> DataFrame:
-    """One row ``n``: the number of rows :func:`reconstruct` would give, without building them.
+def rebuilt_pairs_per_fragment(groups: Mapping[str, DataFrame], layout: Layout) -> DataFrame:
+    """``(fragment, n)``: rows :func:`reconstruct` would give per range, without building them.
 
     Each group is first reduced to a copy count per key (map-side combined), so the join
     moves one row per key and a heavily repeated key costs nothing extra.
@@ -116,12 +116,29 @@ def rebuilt_pair_count(groups: Mapping[str, DataFrame], layout: Layout) -> DataF
     on = [frag, *layout.key]
     per_key = []
     for i, g in enumerate(layout.groups):
-        df = groups[g.name]
-        keyed = df.filter(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in on]))
+        keyed = groups[g.name].filter(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in on]))
         per_key.append(keyed.groupBy(*on).agg(F.count(F.lit(1)).alias(f"c{i}")))
     joined = reduce(lambda a, b: a.join(b, on, "inner"), per_key)
     product = reduce(lambda a, b: a * b, [F.col(f"c{i}") for i in range(len(per_key))])
-    return joined.agg(F.coalesce(F.sum(product), F.lit(0)).cast("bigint").alias("n"))
+    return joined.groupBy(frag).agg(F.sum(product).cast("bigint").alias("n"))
+
+
+def rebuilt_pair_count(groups: Mapping[str, DataFrame], layout: Layout) -> DataFrame:
+    """One row ``n``: the number of rows :func:`reconstruct` would give."""
+    return rebuilt_pairs_per_fragment(groups, layout).agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n"))
+
+
+def store_layout(groups: Mapping[str, DataFrame], key: Sequence[str] = ("vin", "ts"), base: Layout | None = None) -> Layout:
+    """The layout of stored group tables, read off their schemas: every column that is neither
+    the fragment nor part of the key belongs to the table's group. Ranges come from ``base``."""
+    frag = base.fragment_column if base else "fragment"
+    cols = [ColumnGroup(name, tuple(c for c in df.columns if c != frag and c not in key)) for name, df in groups.items()]
+    return Layout(
+        key=tuple(key),
+        range_column=base.range_column if base else key[0],
+        ranges=base.ranges if base else (),
+        groups=tuple(cols),
+    )
 
 
 def union_tagged(frames: Mapping[str, DataFrame], column: str = "fragment") -> DataFrame:

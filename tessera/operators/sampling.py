@@ -16,15 +16,19 @@ from pyspark.sql import functions as F
 from tessera.functions.draws import DEFAULT_SEED, draw_key, vehicle_draw_key
 
 
-def _draw_order(vin: str, ts: str, seed: int) -> list:
-    return [draw_key(vin, ts, seed), F.col(vin), F.col(ts)]
-
-
-def sample_exact(df: DataFrame, n: int, vin: str = "vin", ts: str = "ts", seed: int = DEFAULT_SEED) -> DataFrame:
-    """The first ``n`` rows by ``(draw, vin, ts)`` (all, if fewer), with ``draw_rank`` 1..n."""
-    order = _draw_order(vin, ts, seed)
-    top = df.withColumn("_draw", order[0]).orderBy("_draw", vin, ts).limit(n)
-    ranked = top.withColumn("draw_rank", F.row_number().over(Window.orderBy("_draw", vin, ts)).cast("bigint"))
+def sample_exact(
+    df: DataFrame,
+    n: int,
+    vin: str = "vin",
+    ts: str = "ts",
+    seed: int = DEFAULT_SEED,
+    tiebreak: Sequence[str] = (),
+) -> DataFrame:
+    """The first ``n`` rows by ``(draw, vin, ts, *tiebreak)`` (all, if fewer), with
+    ``draw_rank`` 1..n. The top-n is taken per partition and merged, never a full sort."""
+    order = ["_draw", vin, ts, *tiebreak]
+    top = df.withColumn("_draw", draw_key(vin, ts, seed)).orderBy(*order).limit(n)
+    ranked = top.withColumn("draw_rank", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     return ranked.drop("_draw")
 
 
@@ -53,7 +57,7 @@ def sample_vehicles(df: DataFrame, n: int, vin: str = "vin", seed: int = DEFAULT
         .select(vin)
     )
     # The chosen side holds at most n rows, so broadcasting it is safe at any scale.
-    return df.join(F.broadcast(chosen), vin, "left_semi")
+    return df.join(F.broadcast(chosen), vin, "left_semi").select(*df.columns)
 
 
 def delete_by_key(df: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -97,19 +97,13 @@ class Warehouse:
 
     def _write_schema(self, path: str, schema: StructType) -> None:
         # Saved beside the data: a partitioned write of no rows leaves no file to read it from.
-        stream = self._fs.create(self._Path(f"{path}.schema.json"), False)
-        stream.write(bytearray(schema.json().encode("utf-8")))
-        stream.close()
+        self._write_text(f"{path}.schema.json", schema.json())
 
     def _read_schema(self, path: str) -> StructType | None:
-        target = self._Path(f"{path}.schema.json")
-        if not self._fs.exists(target):
+        target = f"{path}.schema.json"
+        if not self._fs.exists(self._Path(target)):
             return None
-        stream = self._fs.open(target)
-        reader = self.spark._jvm.java.io.BufferedReader(self.spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        text = reader.readLine()
-        reader.close()
-        return StructType.fromJson(json.loads(text))
+        return StructType.fromJson(json.loads(self._read_text(target)))
 
     # ----- public API -----------------------------------------------------------------------
     def exists(self, name: str) -> bool:
@@ -134,6 +128,35 @@ class Warehouse:
         self._write(name, df, kind, _clean(tag or "x"), partition_by)
         return True
 
+    def adopt(self, name: str, path: str, schema: str | StructType | None = None) -> DataFrame:
+        """Make an existing Parquet table at ``path`` the new full version of ``name``, without
+        copying it: the version folder only records where the rows are. Later appends and
+        replacements never touch ``path``."""
+        folder = self._next_folder(name, "full", "adopted")
+        self._fs.mkdirs(self._Path(folder))
+        if schema is not None:
+            struct = schema if isinstance(schema, StructType) else self.spark.read.schema(schema).parquet(path).schema
+            self._write_schema(folder, struct)
+        self._write_text(f"{folder}/_LINK", path)
+        self._write_text(f"{folder}/_SUCCESS", "")
+        return self.read(name)
+
+    def _write_text(self, path: str, text: str) -> None:
+        stream = self._fs.create(self._Path(path), False)
+        stream.write(bytearray(text.encode("utf-8")))
+        stream.close()
+
+    def _read_text(self, path: str) -> str:
+        stream = self._fs.open(self._Path(path))
+        reader = self.spark._jvm.java.io.BufferedReader(self.spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        text = reader.readLine()
+        reader.close()
+        return text or ""
+
+    def _data_path(self, folder: str) -> str:
+        link = f"{folder}/_LINK"
+        return self._read_text(link) if self._fs.exists(self._Path(link)) else folder
+
     def _current(self, name: str) -> list[tuple[int, str, str, str]]:
         versions = self._versions(name)
         start = max((i for i, v in enumerate(versions) if v[1] == "full"), default=None)
@@ -145,9 +168,9 @@ class Warehouse:
             raise FileNotFoundError(f"no committed version of table {name} under {self.root}")
         schema = self._read_schema(current[0][3])
         frames = [
-            self.spark.read.schema(schema).parquet(v[3]).select(*schema.fieldNames())
+            self.spark.read.schema(schema).parquet(self._data_path(v[3])).select(*schema.fieldNames())
             if schema
-            else self.spark.read.parquet(v[3])
+            else self.spark.read.parquet(self._data_path(v[3]))
             for v in current
         ]
         out = frames[0]
