@@ -45,18 +45,23 @@ def _values_struct() -> Column:
     return F.struct(*[F.col(c) for c in VALUES])
 
 
-def validated_logs(logs: DataFrame) -> DataFrame:
+def validated_logs(logs: DataFrame, keep_received: bool = False) -> DataFrame:
     """Rows obeying every rule, identical rows once, keys with differing rows dropped.
 
     One aggregation per key: since every value is non-null after the row rules, a key's rows
     are all identical exactly when the least and greatest value tuples are equal, and both
-    are map-side combinable.
+    are map-side combinable. With ``keep_received`` each row keeps the latest ``received_at``
+    of its copies.
     """
-    valid = conform(logs).filter(first_failing_rule().isNull())
-    per_key = valid.groupBy(*KEY).agg(F.min(_values_struct()).alias("lo"), F.max(_values_struct()).alias("hi"))
-    return per_key.filter(F.col("lo") == F.col("hi")).select(
-        "ts", "vin", *[F.col(f"lo.{c}").alias(c) for c in VALUES]
+    rule = first_failing_rule()
+    valid = logs.filter(rule.isNull())
+    extra = [F.max("received_at").alias("received_at")] if keep_received else []
+    per_key = valid.groupBy(*KEY).agg(
+        F.min(_values_struct()).alias("lo"), F.max(_values_struct()).alias("hi"), *extra
     )
+    cols = [F.col("ts").cast("timestamp_ntz").alias("ts"), F.col("vin").cast("string").alias("vin")]
+    cols += [F.col(f"lo.{c}").cast(LOG_TYPES[c]).alias(c) for c in VALUES]
+    return per_key.filter(F.col("lo") == F.col("hi")).select(*cols, *(["received_at"] if keep_received else []))
 
 
 def ambiguous_keys(logs: DataFrame) -> DataFrame:

@@ -160,10 +160,8 @@ def verdict(original: DataFrame, before: DataFrame, after: DataFrame, orphan_row
 def count_check(source: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """One row ``(source_records, rebuilt_records, validation_result)`` from two one-row
     count frames ``n``; only counts are compared."""
-    s = source.select(F.lit(1).alias("_j"), F.col("n").alias("source_records"))
-    r = rebuilt.select(F.lit(1).alias("_j"), F.col("n").alias("rebuilt_records"))
-    return s.join(r, "_j").select(
-        "source_records",
-        "rebuilt_records",
-        F.when(F.col("source_records") == F.col("rebuilt_records"), "PASS").otherwise("FAIL").alias("validation_result"),
+    both = source.select(F.col("n").alias("source_records"), rebuilt.select("n").scalar().alias("rebuilt_records"))
+    return both.withColumn(
+        "validation_result",
+        F.when(F.col("source_records") == F.col("rebuilt_records"), "PASS").otherwise("FAIL"),
     )

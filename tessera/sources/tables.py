@@ -110,15 +110,22 @@ class Warehouse:
         return bool(self._versions(name))
 
     def has_tag(self, name: str, tag: str) -> bool:
-        """True when a committed version of ``name`` carries ``tag`` (used to make appends idempotent)."""
-        current = self._current(name)
-        return any(v[2] == tag for v in current)
+        """True when any committed version of ``name`` carries ``tag``; writers use it to apply
+        a retried step (such as a stream's micro-batch) only once."""
+        clean = _clean(tag)
+        return any(v[2] == clean for v in self._versions(name))
 
     def replace(self, name: str, df: DataFrame, partition_by: Sequence[str] = (), tag: str = "x") -> DataFrame:
         """Make ``df`` the new content of ``name``; earlier versions are left in place, unread."""
         self._write(name, df, "full", _clean(tag), partition_by)
         return self.read(name)
 
+    def read_or_empty(self, name: str, schema: str | StructType) -> DataFrame:
+        """The table, or an empty frame of ``schema`` when nothing was committed yet."""
+        if self.exists(name):
+            return self.read(name)
+        return self.spark.createDataFrame([], schema)
+
     def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = (), tag: str | None = None) -> bool:
         """Add ``df``'s rows to ``name``. With a ``tag``, a second append under the same tag does
         nothing and returns False, so a retried batch is not applied twice."""
