@@ -62,4 +62,4 @@ def sample_vehicles(df: DataFrame, n: int, vin: str = "vin", seed: int = DEFAULT
 
 def delete_by_key(df: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """Rows of ``df`` whose key is not in ``keys``; a null key part matches nothing."""
-    return df.join(keys.select(*on).distinct(), list(on), "left_anti")
+    return df.join(keys.select(*on).distinct(), list(on), "left_anti").select(*df.columns)

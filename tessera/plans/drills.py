@@ -70,6 +70,25 @@ UNION ALL SELECT 6, 'Validation result', CASE WHEN (SELECT n FROM n) > 0 THEN 'F
 """
 
 
+# ----- reconstruct_after_loss ---------------------------------------------------------------
+def reconstruct_after_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The validated logs rebuilt after 30 sampled Operational rows of H3 were deleted:
+    readings that lost a group vanish from the rebuild."""
+    layout, _, groups = _validated_split(spark, data_dir)
+    damaged = dict(groups)
+    _, damaged["Operational"] = _delete_sample(groups, "Operational", "H3", 30)
+    return fr.reconstruct(damaged, layout, LOG_COLUMNS)
+
+
+RECONSTRUCT_AFTER_LOSS_SQL = f"""
+WITH {VALIDATED_SQL},
+c AS (SELECT r.fragment, s.* FROM s JOIN fragment_ranges r ON s.vin BETWEEN r.vin_from AND r.vin_to),
+d AS (SELECT fragment, vin, ts FROM c WHERE fragment = 'H3' ORDER BY {DRAW_SQL}, vin, ts LIMIT 30)
+SELECT ts, vin, speed, fuel_level, location, engine_temp FROM c
+WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.fragment = c.fragment AND d.vin = c.vin AND d.ts = c.ts)
+"""
+
+
 # ----- loss_report_both_sides ---------------------------------------------------------------
 def loss_report_both_sides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete 30 sampled Operational rows of H3 and 10 sampled Diagnostic rows of H1 from a

@@ -350,6 +350,36 @@ FROM rb
 """
 
 
+# ----- reconstruct / count_check ------------------------------------------------------------
+def reconstruct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw logs split by range and column group and rejoined within each range."""
+    layout = load_layout(spark, data_dir)
+    assigned = fr.assign_ranges(load_logs(spark, data_dir).select(*LOG_COLUMNS), layout)
+    return fr.reconstruct(fr.split_columns(assigned, layout), layout, LOG_COLUMNS)
+
+
+RECONSTRUCT_SQL = f"""
+WITH {ASSIGNED_SQL}
+SELECT o.ts, o.vin, o.speed, o.fuel_level, o.location, d.engine_temp
+FROM c o JOIN c d ON o.fragment = d.fragment AND o.vin = d.vin AND o.ts = d.ts
+"""
+
+
+def count_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``PASS`` when a fresh split-and-rebuild of the raw logs has as many rows as the source."""
+    layout = load_layout(spark, data_dir)
+    logs = load_logs(spark, data_dir)
+    groups = fr.split_columns(fr.assign_ranges(logs.select(*LOG_COLUMNS), layout), layout)
+    return loss.count_check(fr.count_frame(logs), fr.rebuilt_pair_count(groups, layout)).select("validation_result")
+
+
+COUNT_CHECK_SQL = f"""
+WITH {ASSIGNED_SQL},
+rb AS (SELECT count(*) AS n FROM c o JOIN c d ON o.fragment = d.fragment AND o.vin = d.vin AND o.ts = d.ts)
+SELECT CASE WHEN (SELECT count(*) FROM vehicle_logs) = rb.n THEN 'PASS' ELSE 'FAIL' END AS validation_result FROM rb
+"""
+
+
 # ----- validation_result_clean --------------------------------------------------------------
 def validation_result_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six-metric verdict of a fresh split of the raw logs with nothing removed."""

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tessera.functions.text import canonical_location, canonical_vin
 from tessera.operators import conform as cf
 from tessera.plans.common import RAW_COLUMNS, VALIDATED_SQL, load_logs, warehouse
+from tessera.operators.tables import ordered_listing as ordered_listing_of
+from tessera.operators.tables import row_counts
 from tessera.sources.tables import read_table
 
 
@@ -29,6 +31,17 @@ SELECT ts, vin, speed, fuel_level, location, engine_temp FROM s
 """
 
 
+# ----- conform_logs -------------------------------------------------------------------------
+def conform_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw readings in the fixed six-column log schema, every row kept."""
+    return cf.conform(load_logs(spark, data_dir))
+
+
+CONFORM_LOGS_SQL = """
+SELECT ts, vin, speed, fuel_level, location, engine_temp FROM vehicle_logs
+"""
+
+
 # ----- constraint_audit ---------------------------------------------------------------------
 def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the log table's not-null, maximum-length and primary-key rules."""
@@ -202,14 +215,7 @@ COUNTED_TABLES = (
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count of every input table in one result."""
-    return reduce(
-        DataFrame.unionByName,
-        [
-            read_table(spark, data_dir, t).agg(F.count(F.lit(1)).cast("bigint").alias("record_count"))
-            .select(F.lit(t).alias("table_name"), "record_count")
-            for t in COUNTED_TABLES
-        ],
-    )
+    return row_counts({t: read_table(spark, data_dir, t) for t in COUNTED_TABLES})
 
 
 TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
@@ -222,8 +228,7 @@ def ordered_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw log table in ascending vin, then ts order, nulls first. A range-partitioned
     sort: the bounds are sampled on the whole key, so a vehicle holding a large share of the
     rows is spread over several tasks by time."""
-    logs = load_logs(spark, data_dir)
-    return logs.orderBy(F.col("vin").asc_nulls_first(), F.col("ts").asc_nulls_first())
+    return ordered_listing_of(load_logs(spark, data_dir), ["vin", "ts"])
 
 
 ORDERED_LISTING_SQL = """

@@ -98,6 +98,12 @@ SELECT coalesce((SELECT string_agg(mf || ' = ' || n || ' records', '; ' ORDER BY
 """
 
 
+def loss_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lost records per missing group fragment and kind of loss."""
+    stores, layout = _stores(spark, data_dir)
+    return loss.loss_summary(loss.orphans(stores, layout), layout)
+
+
 def audit_fragment_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compare the stored groups key by key; write the row-level report and the per-place
     summary, and return the summary."""
