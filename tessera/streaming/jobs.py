@@ -235,14 +235,16 @@ def _ledger_cols() -> list[str]:
 # ----- stream_loss_detection ----------------------------------------------------------------
 def stream_loss_detection(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, sources: dict[str, str] | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None, complete: bool = True,
 ) -> DataFrame:
     """Read both stores as streams and report the rows whose counterpart never arrived.
 
     Per-key copy counts of both groups are a streaming aggregation in the state store; each
-    batch writes the keys it changed. A row is reported only once both streams are fully
-    read, so no reported row later finds its partner; report rows are appended once, keyed
-    by row and copy, so a resumed run never repeats them.
+    batch writes the keys it changed. Whether a partner will still arrive is only known once
+    the inputs are complete, so report rows are emitted only by a run with ``complete`` set
+    (the caller's statement that both streams are fully delivered); earlier runs just advance
+    the counts. Report rows are appended once, keyed by row and copy, so a resumed or repeated
+    run never repeats them. Returns the report table.
     """
     wh = warehouse(spark, "stream_loss_detection", out_dir)
     streams = []
@@ -261,6 +263,12 @@ def stream_loss_detection(
         wh.append("key_presence", batch.withColumn("batch_id", F.lit(batch_id)), tag=_tagged(batch_id))
 
     _run(presence, wh, "presence", sink, mode="update")
+    report_schema = (
+        "fragment string, vin string, ts timestamp_ntz, error_type string, missing_fragment string, "
+        "missing_columns string, description string, copy int"
+    )
+    if not complete:
+        return wh.read_or_empty("loss_report", report_schema).drop("copy")
     latest = wh.read_or_empty(
         "key_presence", "fragment string, vin string, ts timestamp_ntz, n_operational bigint, n_diagnostic bigint, batch_id int"
     ).groupBy("fragment", "vin", "ts").agg(
