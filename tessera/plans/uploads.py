@@ -11,7 +11,7 @@ from tessera.operators import fragments as fr
 from tessera.operators.conform import validated_logs
 from tessera.plans.common import STORE_TABLES, VALIDATED_SQL, load_layout, load_logs, load_stores, warehouse
 from tessera.sources.tables import LOG_COLUMNS, SCHEMAS, Warehouse, read_table
-from tessera.sources.uploads import FIELDS, accepted_readings, parse_upload_lines, rejected_lines
+from tessera.sources.uploads import FIELDS, accepted_readings, by_line_id, parse_upload_lines, rejected_lines
 
 LOG_TABLE = "vehicle_logs"
 
@@ -91,7 +91,8 @@ SELECT * FROM accepted
 # ----- upload_reject_reasons ----------------------------------------------------------------
 def upload_reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected upload lines per first failing rule, with the uploads they came from."""
-    parsed = parse_upload_lines(read_table(spark, data_dir, "upload_lines")).filter(F.col("status") == "rejected")
+    lines = by_line_id(read_table(spark, data_dir, "upload_lines"))
+    parsed = parse_upload_lines(lines).filter(F.col("status") == "rejected")
     return parsed.groupBy("reason").agg(
         F.count_distinct("line_id").cast("bigint").alias("lines"),
         F.count_distinct("upload_id").cast("bigint").alias("uploads"),
