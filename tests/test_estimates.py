@@ -8,7 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from oracle import duck
+from sqlcheck import duck
 from tessera.layout import KeyRange
 from tessera.operators import impute
 from tessera.operators import sketches as sk

@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-from oracle import assert_same, rows_of
+from sqlcheck import assert_same, rows_of
 from tessera.plans.fragmenting import VERTICAL_COUNTS_SQL
 from tessera.plans.stores import LOSS_REPORT_SQL
 from tessera.plans.uploads import INGEST_UPLOAD_LINES_SQL

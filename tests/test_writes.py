@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from oracle import assert_same
+from sqlcheck import assert_same
 from tessera.operators.tables import append_rows, materialize_replace, row_counts
 from tessera.plans import purges, quality, uploads
 from tessera.sources.tables import Warehouse
