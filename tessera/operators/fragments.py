@@ -128,6 +128,18 @@ def rebuilt_pair_count(groups: Mapping[str, DataFrame], layout: Layout) -> DataF
     return rebuilt_pairs_per_fragment(groups, layout).agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n"))
 
 
+def fresh_split_pair_count(assigned: DataFrame, layout: Layout) -> DataFrame:
+    """One row ``n``: rows a rebuild of a fresh split of ``assigned`` gives. Every group of a
+    fresh split holds the same keys, so a key with ``k`` rows rebuilds ``k`` to the power of
+    the number of groups; one aggregation, no join."""
+    frag = layout.fragment_column
+    on = [frag, *layout.key]
+    keyed = assigned.filter(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in on]))
+    per_key = keyed.groupBy(*on).agg(F.count(F.lit(1)).alias("k"))
+    power = reduce(lambda a, b: a * b, [F.col("k")] * len(layout.groups))
+    return per_key.agg(F.coalesce(F.sum(power), F.lit(0)).cast("bigint").alias("n"))
+
+
 def store_layout(groups: Mapping[str, DataFrame], key: Sequence[str] = ("vin", "ts"), base: Layout | None = None) -> Layout:
     """The layout of stored group tables, read off their schemas: every column that is neither
     the fragment nor part of the key belongs to the table's group. Ranges come from ``base``."""

@@ -20,12 +20,10 @@ from tessera.layout import Layout
 REPORT_COLUMNS = ("fragment", "vin", "ts", "error_type", "missing_fragment", "missing_columns", "description")
 
 
-def orphans(groups: Mapping[str, DataFrame], layout: Layout) -> DataFrame:
-    """Aggregated orphans: ``fragment, *key, present_group, missing_group, copies``.
-
-    One row per key and pair of groups where the key has ``copies`` rows in ``present_group``
-    and none in ``missing_group`` of the same fragment.
-    """
+def key_presence(groups: Mapping[str, DataFrame], layout: Layout) -> DataFrame:
+    """Copies of every key in every group: ``fragment, *key, _alone, _n0 .. _nk`` (``_ni`` for
+    the i-th group of the layout). One aggregation over the stacked groups; ``_alone`` is set
+    for rows with a null key part, which match nothing and so count alone per group."""
     frag = layout.fragment_column
     on = [frag, *layout.key]
     names = [g.name for g in layout.groups]
@@ -38,9 +36,32 @@ def orphans(groups: Mapping[str, DataFrame], layout: Layout) -> DataFrame:
             for name in names
         ],
     )
-    counts = stacked.groupBy(*on, "_alone").agg(
+    return stacked.groupBy(*on, "_alone").agg(
         *[F.count_if(F.col("_group") == F.lit(n)).alias(f"_n{i}") for i, n in enumerate(names)]
     )
+
+
+def pairs_from_presence(presence: DataFrame, layout: Layout) -> DataFrame:
+    """One row ``n``: rebuilt rows, the product of the groups' copies summed over matchable keys."""
+    product = reduce(lambda a, b: a * b, [F.col(f"_n{i}") for i in range(len(layout.groups))])
+    return presence.filter(F.col("_alone").isNull()).agg(
+        F.coalesce(F.sum(product), F.lit(0)).cast("bigint").alias("n")
+    )
+
+
+def orphans(groups: Mapping[str, DataFrame], layout: Layout) -> DataFrame:
+    """Aggregated orphans: ``fragment, *key, present_group, missing_group, copies``.
+
+    One row per key and pair of groups where the key has ``copies`` rows in ``present_group``
+    and none in ``missing_group`` of the same fragment.
+    """
+    return orphans_from_presence(key_presence(groups, layout), layout)
+
+
+def orphans_from_presence(presence: DataFrame, layout: Layout) -> DataFrame:
+    frag = layout.fragment_column
+    on = [frag, *layout.key]
+    names = [g.name for g in layout.groups]
     pairs = [
         F.struct(
             F.lit(p).alias("present_group"),
@@ -54,7 +75,7 @@ def orphans(groups: Mapping[str, DataFrame], layout: Layout) -> DataFrame:
     ]
     hits = F.filter(F.array(*pairs), lambda x: x["_hit"])
     return (
-        counts.select(*on, F.explode(hits).alias("_o"))
+        presence.select(*on, F.explode(hits).alias("_o"))
         .select(*on, "_o.present_group", "_o.missing_group", F.col("_o.copies").cast("bigint").alias("copies"))
     )
 
@@ -132,29 +153,43 @@ def loss_locations(orphan_rows: DataFrame, layout: Layout) -> DataFrame:
 def verdict(original: DataFrame, before: DataFrame, after: DataFrame, orphan_rows: DataFrame, layout: Layout) -> DataFrame:
     """The six-metric table ``(ord, metric, result)``.
 
-    ``original``, ``before`` and ``after`` are one-row frames with a count ``n``; the last three
-    metrics come from one per-fragment loss count.
+    ``original``, ``before`` and ``after`` are one-row frames with a count ``n``. The losses
+    are reduced once per missing group fragment (a number bounded by the layout) and folded
+    into one row together with the three counts; that row is then unpivoted, so each input is
+    computed once.
     """
-    per_fragment = losses_per_fragment(orphan_rows, layout)
-    total = per_fragment.agg(F.coalesce(F.sum("missing_records"), F.lit(0)).cast("bigint").alias("n"))
-
-    def row(ord_: int, metric: str, frame: DataFrame, value) -> DataFrame:
-        return frame.select(
-            F.lit(ord_).cast("int").alias("ord"), F.lit(metric).alias("metric"), value.alias("result")
-        )
-
-    as_text = F.col("n").cast("string")
-    return reduce(
-        DataFrame.unionByName,
-        [
-            row(1, "Original records", original, as_text),
-            row(2, "Reconstructed records before failure", before, as_text),
-            row(3, "Reconstructed records after failure", after, as_text),
-            row(4, "Missing records", total, as_text),
-            row(5, "Missing location", location_text(per_fragment), F.col("missing_location")),
-            row(6, "Validation result", total, F.when(F.col("n") == 0, "PASS").otherwise("FAIL")),
-        ],
+    per_fragment = losses_per_fragment(orphan_rows, layout).filter(F.col("missing_records") > 0)
+    folded = per_fragment.agg(
+        F.coalesce(F.sum("missing_records"), F.lit(0)).cast("bigint").alias("losses"),
+        F.coalesce(
+            F.expr(
+                "listagg(concat(missing_fragment, ' = ', cast(missing_records as string), ' records'), '; ') "
+                "WITHIN GROUP (ORDER BY missing_fragment)"
+            ),
+            F.lit("No missing records"),
+        ).alias("location"),
     )
+    one = folded.select(
+        original.select("n").scalar().cast("string").alias("m1"),
+        before.select("n").scalar().cast("string").alias("m2"),
+        after.select("n").scalar().cast("string").alias("m3"),
+        F.col("losses").cast("string").alias("m4"),
+        F.col("location").alias("m5"),
+        F.when(F.col("losses") == 0, "PASS").otherwise("FAIL").alias("m6"),
+    )
+    metrics = [
+        "Original records",
+        "Reconstructed records before failure",
+        "Reconstructed records after failure",
+        "Missing records",
+        "Missing location",
+        "Validation result",
+    ]
+    rows = F.array(*[
+        F.struct(F.lit(i + 1).cast("int").alias("ord"), F.lit(m).alias("metric"), F.col(f"m{i + 1}").alias("result"))
+        for i, m in enumerate(metrics)
+    ])
+    return one.select(F.explode(rows).alias("r")).select("r.ord", "r.metric", "r.result")
 
 
 def count_check(source: DataFrame, rebuilt: DataFrame) -> DataFrame:

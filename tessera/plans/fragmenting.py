@@ -251,18 +251,21 @@ def split_roundtrip_check(spark: SparkSession, data_dir: str) -> DataFrame:
     row, rebuilt rows per distinct value combination on each side of a key (so a key with k
     copies contributes k*k by multiplication, not by a join blow-up), and the two count tables
     are compared with one grouped union, where nulls group together as equal.
+
+    The covered rows are hash-partitioned once on ``(vin, ts)``. Every later grouping key
+    contains those columns and the rejoin uses exactly them (a fresh split derives the range
+    from the vin, so the range needs no separate match), so no later step shuffles again.
     """
     layout = load_layout(spark, data_dir)
-    assigned = fr.assign_ranges(load_logs(spark, data_dir).select(*LOG_COLUMNS), layout)
+    assigned = fr.assign_ranges(load_logs(spark, data_dir).select(*LOG_COLUMNS), layout).repartition("vin", "ts")
     groups = fr.split_columns(assigned, layout)
-    keyed = ["fragment", *layout.key]
     sides = []
     for i, g in enumerate(layout.groups):
         sides.append(
             groups[g.name].filter(F.col("ts").isNotNull() & F.col("vin").isNotNull())
-            .groupBy(*keyed, *g.columns).agg(F.count(F.lit(1)).alias(f"_c{i}"))
+            .groupBy("vin", "ts", *g.columns).agg(F.count(F.lit(1)).alias(f"_c{i}"))
         )
-    rebuilt = reduce(lambda a, b: a.join(b, keyed, "inner"), sides)
+    rebuilt = reduce(lambda a, b: a.join(b, ["vin", "ts"], "inner"), sides)
     weight = reduce(lambda a, b: a * b, [F.col(f"_c{i}") for i in range(len(sides))])
     rebuilt_counts = rebuilt.select(*LOG_COLUMNS, F.lit(0).cast("bigint").alias("c"), weight.cast("bigint").alias("r"))
     covered_counts = assigned.select(*LOG_COLUMNS, F.lit(1).cast("bigint").alias("c"), F.lit(0).cast("bigint").alias("r"))
@@ -369,8 +372,8 @@ def count_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """``PASS`` when a fresh split-and-rebuild of the raw logs has as many rows as the source."""
     layout = load_layout(spark, data_dir)
     logs = load_logs(spark, data_dir)
-    groups = fr.split_columns(fr.assign_ranges(logs.select(*LOG_COLUMNS), layout), layout)
-    return loss.count_check(fr.count_frame(logs), fr.rebuilt_pair_count(groups, layout)).select("validation_result")
+    assigned = fr.assign_ranges(logs.select("vin", "ts"), layout)
+    return loss.count_check(fr.count_frame(logs), fr.fresh_split_pair_count(assigned, layout)).select("validation_result")
 
 
 COUNT_CHECK_SQL = f"""
@@ -386,8 +389,9 @@ def validation_result_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     layout = load_layout(spark, data_dir)
     logs = load_logs(spark, data_dir)
     groups = fr.split_columns(fr.assign_ranges(logs.select(*LOG_COLUMNS), layout), layout)
-    rebuilt = fr.rebuilt_pair_count(groups, layout)
-    return loss.verdict(fr.count_frame(logs), rebuilt, rebuilt, loss.orphans(groups, layout), layout)
+    presence = loss.key_presence(groups, layout)
+    rebuilt = loss.pairs_from_presence(presence, layout)
+    return loss.verdict(fr.count_frame(logs), rebuilt, rebuilt, loss.orphans_from_presence(presence, layout), layout)
 
 
 VALIDATION_RESULT_CLEAN_SQL = f"""

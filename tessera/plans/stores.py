@@ -45,7 +45,8 @@ SELECT ts, vin, speed, fuel_level, location, engine_temp FROM pairs
 def count_check_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source row count against the row count the stores rebuild; PASS when equal."""
     stores, layout = _stores(spark, data_dir)
-    return loss.count_check(fr.count_frame(load_logs(spark, data_dir)), fr.rebuilt_pair_count(stores, layout))
+    rebuilt = loss.pairs_from_presence(loss.key_presence(stores, layout), layout)
+    return loss.count_check(fr.count_frame(load_logs(spark, data_dir)), rebuilt)
 
 
 COUNT_CHECK_STORE_SQL = f"""
@@ -126,12 +127,12 @@ def validation_result(spark: SparkSession, data_dir: str) -> DataFrame:
     stores, layout = _stores(spark, data_dir)
     ranges = load_layout(spark, data_dir)
     logs = load_logs(spark, data_dir)
-    fresh = fr.split_columns(fr.assign_ranges(logs.select(*LOG_COLUMNS), ranges), ranges)
+    presence = loss.key_presence(stores, layout)
     return loss.verdict(
         fr.count_frame(logs),
-        fr.rebuilt_pair_count(fresh, ranges),
-        fr.rebuilt_pair_count(stores, layout),
-        loss.orphans(stores, layout),
+        fr.fresh_split_pair_count(fr.assign_ranges(logs.select("vin", "ts"), ranges), ranges),
+        loss.pairs_from_presence(presence, layout),
+        loss.orphans_from_presence(presence, layout),
         layout,
     )
 
