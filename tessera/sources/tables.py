@@ -14,9 +14,10 @@ import json
 import time
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 LOG_COLUMNS = ("ts", "vin", "speed", "fuel_level", "location", "engine_temp")
 
@@ -57,39 +58,33 @@ class Warehouse:
         self._fs = self._Path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     # ----- versions -------------------------------------------------------------------------
+    # A version is a folder ``v=<sequence>-<kind>-<tag>-<stamp>`` under the table folder, so a
+    # read of several versions is one scan with the version as a partition column.
     def _versions(self, name: str) -> list[tuple[int, str, str, str]]:
-        """Committed versions as ``(sequence, kind, tag, path)``, oldest first."""
-        base = self._Path(f"{self.root}/{name}")
-        if not self._fs.exists(base):
-            return []
+        """Committed versions as ``(sequence, kind, tag, path)``, oldest first; one glob finds
+        every commit marker."""
         out = []
-        for status in self._fs.listStatus(base):
-            if not status.isDirectory():
-                continue
-            folder = status.getPath().getName()
-            parts = folder.split("-", 3)
-            if len(parts) != 4 or not parts[0].isdigit():
-                continue
-            path = f"{self.root}/{name}/{folder}"
-            if self._fs.exists(self._Path(f"{path}/_SUCCESS")):
-                out.append((int(parts[0]), parts[1], parts[2], path))
+        for status in self._fs.globStatus(self._Path(f"{self.root}/{name}/v=*/_SUCCESS")) or []:
+            folder = status.getPath().getParent().getName()
+            parts = folder[2:].split("-", 3)
+            if len(parts) == 4 and parts[0].isdigit():
+                out.append((int(parts[0]), parts[1], parts[2], f"{self.root}/{name}/{folder}"))
         return sorted(out)
 
     def _next_folder(self, name: str, kind: str, tag: str) -> str:
-        base = self._Path(f"{self.root}/{name}")
         seq = 0
-        if self._fs.exists(base):
-            for status in self._fs.listStatus(base):
-                head = status.getPath().getName().split("-", 1)[0]
-                if head.isdigit():
-                    seq = max(seq, int(head))
+        for status in self._fs.globStatus(self._Path(f"{self.root}/{name}/v=*")) or []:
+            head = status.getPath().getName()[2:].split("-", 1)[0]
+            if head.isdigit():
+                seq = max(seq, int(head))
         stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-        return f"{self.root}/{name}/{seq + 1:010d}-{kind}-{tag}-{stamp}{uuid.uuid4().hex[:8]}"
+        return f"{self.root}/{name}/v={seq + 1:010d}-{kind}-{tag}-{stamp}{uuid.uuid4().hex[:8]}"
 
     def _write(self, name: str, df: DataFrame, kind: str, tag: str, partition_by: Sequence[str]) -> str:
         path = self._next_folder(name, kind, tag)
         self._write_schema(path, df.schema)
-        writer = df.write.mode("errorifexists")
+        # The folder is new and holds only the schema file, so appending writes a fresh version.
+        writer = df.write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
@@ -97,10 +92,10 @@ class Warehouse:
 
     def _write_schema(self, path: str, schema: StructType) -> None:
         # Saved beside the data: a partitioned write of no rows leaves no file to read it from.
-        self._write_text(f"{path}.schema.json", schema.json())
+        self._write_text(f"{path}/_schema.json", schema.json())
 
     def _read_schema(self, path: str) -> StructType | None:
-        target = f"{path}.schema.json"
+        target = f"{path}/_schema.json"
         if not self._fs.exists(self._Path(target)):
             return None
         return StructType.fromJson(json.loads(self._read_text(target)))
@@ -131,7 +126,11 @@ class Warehouse:
         nothing and returns False, so a retried batch is not applied twice."""
         if tag is not None and self.has_tag(name, _clean(tag)):
             return False
-        kind = "delta" if self.exists(name) else "full"
+        current = self._current(name)
+        kind = "delta" if current else "full"
+        base = self._read_schema(current[0][3]) if current else None
+        if base is not None and set(base.fieldNames()) == set(df.columns):
+            df = df.select(*base.fieldNames())
         self._write(name, df, kind, _clean(tag or "x"), partition_by)
         return True
 
@@ -170,20 +169,25 @@ class Warehouse:
         return [] if start is None else versions[start:]
 
     def read(self, name: str) -> DataFrame:
+        """The newest full version and the deltas after it, as one scan (plus one per adopted
+        input)."""
         current = self._current(name)
         if not current:
             raise FileNotFoundError(f"no committed version of table {name} under {self.root}")
         schema = self._read_schema(current[0][3])
-        frames = [
-            self.spark.read.schema(schema).parquet(self._data_path(v[3])).select(*schema.fieldNames())
-            if schema
-            else self.spark.read.parquet(self._data_path(v[3]))
-            for v in current
-        ]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        links = [v for v in current if self._fs.exists(self._Path(f"{v[3]}/_LINK"))]
+        written = [v[3] for v in current if v not in links]
+        frames = []
+        for v in links:
+            reader = self.spark.read.schema(schema) if schema else self.spark.read
+            frames.append(reader.parquet(self._data_path(v[3])))
+        if written:
+            with_version = StructType(list(schema.fields) + [StructField("v", StringType())]) if schema else None
+            reader = self.spark.read.option("basePath", f"{self.root}/{name}")
+            reader = reader.schema(with_version) if with_version else reader
+            frames.append(reader.parquet(*written))
+        cols = schema.fieldNames() if schema else [c for c in frames[-1].columns if c != "v"]
+        return reduce(DataFrame.unionByName, [f.select(*cols) for f in frames])
 
 
 def _clean(tag: str) -> str:
