@@ -150,6 +150,11 @@ def loss_locations(orphan_rows: DataFrame, layout: Layout) -> DataFrame:
     return location_text(losses_per_fragment(orphan_rows, layout))
 
 
+def losses_from_report(report: DataFrame) -> DataFrame:
+    """``(missing_fragment, missing_records)`` counted from a written row-level report."""
+    return report.groupBy("missing_fragment").agg(F.count(F.lit(1)).cast("bigint").alias("missing_records"))
+
+
 def verdict(original: DataFrame, before: DataFrame, after: DataFrame, orphan_rows: DataFrame, layout: Layout) -> DataFrame:
     """The six-metric table ``(ord, metric, result)``.
 
@@ -158,7 +163,12 @@ def verdict(original: DataFrame, before: DataFrame, after: DataFrame, orphan_row
     into one row together with the three counts; that row is then unpivoted, so each input is
     computed once.
     """
-    per_fragment = losses_per_fragment(orphan_rows, layout).filter(F.col("missing_records") > 0)
+    return verdict_from_losses(original, before, after, losses_per_fragment(orphan_rows, layout))
+
+
+def verdict_from_losses(original: DataFrame, before: DataFrame, after: DataFrame, per_fragment: DataFrame) -> DataFrame:
+    """:func:`verdict` from losses already counted per missing group fragment."""
+    per_fragment = per_fragment.filter(F.col("missing_records") > 0)
     folded = per_fragment.agg(
         F.coalesce(F.sum("missing_records"), F.lit(0)).cast("bigint").alias("losses"),
         F.coalesce(

@@ -42,16 +42,22 @@ def failure_drill(spark: SparkSession, data_dir: str, out_dir: str | None = None
     wh = warehouse(spark, "failure_drill", out_dir)
     source = wh.replace("validated_logs", validated)
     written = {g: wh.replace(f"group_{g.lower()}", df, partition_by=["fragment"]) for g, df in groups.items()}
-    drawn, damaged = _delete_sample(written, group, fragment, n)
-    wh.replace("deleted_rows", drawn)
+    target = written[group]
+    drawn = wh.replace("deleted_rows", draw_exact(target.filter(F.col("fragment") == fragment), n).drop("draw_rank"))
     after_groups = dict(written)
-    after_groups[group] = wh.replace(f"group_{group.lower()}_after_failure", damaged, partition_by=["fragment"])
+    after_groups[group] = wh.replace(
+        f"group_{group.lower()}_after_failure", delete_by_key(target, drawn, ["fragment", "vin", "ts"]),
+        partition_by=["fragment"],
+    )
     before = wh.replace("rebuilt_before_failure", fr.reconstruct(written, layout, LOG_COLUMNS))
     after = wh.replace("rebuilt_after_failure", fr.reconstruct(after_groups, layout, LOG_COLUMNS))
-    orphan_rows = loss.orphans(after_groups, layout)
-    wh.replace("loss_report", loss.report_from_orphans(orphan_rows, layout))
-    wh.replace("loss_summary", loss.loss_summary(orphan_rows, layout))
-    return loss.verdict(fr.count_frame(source), fr.count_frame(before), fr.count_frame(after), orphan_rows, layout)
+    report = wh.replace("loss_report", loss.loss_report(after_groups, layout))
+    wh.replace("loss_summary", report.groupBy("missing_fragment", "error_type").agg(
+        F.count(F.lit(1)).cast("bigint").alias("missing_records")
+    ))
+    return loss.verdict_from_losses(
+        fr.count_frame(source), fr.count_frame(before), fr.count_frame(after), loss.losses_from_report(report)
+    )
 
 
 FAILURE_DRILL_SQL = f"""

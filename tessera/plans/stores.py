@@ -440,7 +440,7 @@ def repair_fragment_store(spark: SparkSession, data_dir: str, out_dir: str | Non
     counts = []
     for group, df in stores.items():
         table = STORE_TABLES[group]
-        wh.adopt(table, f"{data_dir.rstrip('/')}/{table}.parquet", SCHEMAS[table])
+        wh.adopt_if_missing(table, f"{data_dir.rstrip('/')}/{table}.parquet", SCHEMAS[table])
         current = wh.read(table)
         repaired = (
             current.withColumn("fragment", layout.range_of()).filter(F.col("fragment").isNotNull()).distinct()
@@ -487,8 +487,8 @@ def restore_lost_rows_from_source(spark: SparkSession, data_dir: str, out_dir: s
     restored = []
     for group, df in stores.items():
         table = STORE_TABLES[group]
-        wh.adopt(table, f"{data_dir.rstrip('/')}/{table}.parquet", SCHEMAS[table])
-        missing = source.join(df.select(*keyed), keyed, "left_anti")
+        current = wh.adopt_if_missing(table, f"{data_dir.rstrip('/')}/{table}.parquet", SCHEMAS[table])
+        missing = wh.replace(f"restored_{group.lower()}", source.join(current.select(*keyed), keyed, "left_anti"))
         wh.append(table, missing.select(*df.columns), partition_by=["fragment"])
         cols = layout.group(group).columns
         restored.append(

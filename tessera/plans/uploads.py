@@ -200,7 +200,7 @@ def append_uploads_to_fragments(spark: SparkSession, data_dir: str, out_dir: str
     stores = load_stores(spark, data_dir)
     wh = warehouse(spark, "append_uploads_to_fragments", out_dir)
     for group, table in STORE_TABLES.items():
-        wh.adopt(table, f"{data_dir.rstrip('/')}/{table}.parquet", SCHEMAS[table])
+        wh.adopt_if_missing(table, f"{data_dir.rstrip('/')}/{table}.parquet", SCHEMAS[table])
     before = {g: wh.read(t) for g, t in STORE_TABLES.items()}
     readings = fr.assign_ranges(latest_per_key(accepted_readings(read_table(spark, data_dir, "upload_lines"))), layout)
     held = reduce(DataFrame.unionByName, [df.select("vin", "ts") for df in before.values()]).distinct()

@@ -147,6 +147,11 @@ class Warehouse:
         self._write_text(f"{folder}/_SUCCESS", "")
         return self.read(name)
 
+    def adopt_if_missing(self, name: str, path: str, schema: str | StructType | None = None) -> DataFrame:
+        """:meth:`adopt` the input only when the table has no committed version yet, so a rerun
+        continues from the table's current state."""
+        return self.read(name) if self.exists(name) else self.adopt(name, path, schema)
+
     def _write_text(self, path: str, text: str) -> None:
         stream = self._fs.create(self._Path(path), False)
         stream.write(bytearray(text.encode("utf-8")))

@@ -190,8 +190,7 @@ def stream_purge_requests(
     """
     wh = warehouse(spark, "stream_purge_requests", out_dir)
     for table in STORE_TABLES.values():
-        if not wh.exists(table):
-            wh.adopt(table, f"{data_dir.rstrip('/')}/{table}.parquet", SCHEMAS[table])
+        wh.adopt_if_missing(table, f"{data_dir.rstrip('/')}/{table}.parquet", SCHEMAS[table])
     requests = _source(spark, data_dir, "purge_requests", source, max_files_per_trigger)
 
     def sink(batch: DataFrame, batch_id: int) -> None:

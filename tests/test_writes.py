@@ -74,3 +74,35 @@ def test_merge_rerun_changes_nothing(spark, scratch, small_dir):
     a = sorted(uploads.merge_uploads_into_logs(spark, small_dir, scratch).collect())
     b = sorted(uploads.merge_uploads_into_logs(spark, small_dir, scratch).collect())
     assert a == b
+
+
+def test_store_jobs_rerun_change_nothing(spark, scratch, small_dir):
+    from tessera.plans import stores
+
+    first = {r["group_fragment"]: r for r in uploads.append_uploads_to_fragments(spark, small_dir, scratch).collect()}
+    again = {r["group_fragment"]: r for r in uploads.append_uploads_to_fragments(spark, small_dir, scratch).collect()}
+    assert sum(r["rows_added"] for r in first.values()) > 0
+    assert all(r["rows_added"] == 0 for r in again.values())
+    assert {k: r["rows_after"] for k, r in first.items()} == {k: r["rows_after"] for k, r in again.items()}
+
+    repaired = f"{scratch}/repair"
+    stores.repair_fragment_store(spark, small_dir, repaired)
+    twice = stores.repair_fragment_store(spark, small_dir, repaired).collect()
+    assert all(r["rows_before"] == r["rows_after"] for r in twice)
+
+    restored = f"{scratch}/restore"
+    assert stores.restore_lost_rows_from_source(spark, small_dir, restored).count() > 0
+    assert stores.restore_lost_rows_from_source(spark, small_dir, restored).count() == 0
+
+    purged = f"{scratch}/purge"
+    purges.apply_purge_requests(spark, small_dir, purged)
+    assert all(r["rows_removed"] == 0 for r in purges.apply_purge_requests(spark, small_dir, purged).collect())
+
+
+def test_union_tagged_labels_each_source(spark):
+    from tessera.operators.fragments import union_tagged
+
+    a = spark.createDataFrame([(1,), (2,)], "k int")
+    b = spark.createDataFrame([(3,)], "k int")
+    rows = sorted(tuple(r) for r in union_tagged({"H1": a, "H2": b}).collect())
+    assert rows == [("H1", 1), ("H1", 2), ("H2", 3)]
