@@ -6,8 +6,6 @@ data-quality jobs: every rejected row is kept with the rule it breaks, never sil
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -116,6 +114,3 @@ def constraint_audit(logs: DataFrame) -> DataFrame:
         F.col("s.v").cast("bigint").alias("violations"),
     )
 
-
-def all_of(conds) -> Column:
-    return reduce(lambda a, b: a & b, conds)

@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 
 from tessera.layout import Layout
 
-REPORT_COLUMNS = ("fragment", "vin", "ts", "error_type", "missing_fragment", "missing_columns", "description")
-
-
 def key_presence(groups: Mapping[str, DataFrame], layout: Layout) -> DataFrame:
     """Copies of every key in every group: ``fragment, *key, _alone, _n0 .. _nk`` (``_ni`` for
     the i-th group of the layout). One aggregation over the stacked groups; ``_alone`` is set

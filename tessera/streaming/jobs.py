@@ -320,7 +320,9 @@ def stream_windowed_counts_watermark(
     layout = load_layout(spark, data_dir)
     wh = warehouse(spark, "stream_windowed_counts_watermark", out_dir)
     readings = _source(spark, data_dir, "vehicle_logs", source, max_files_per_trigger)
-    timed = fr.assign_ranges(readings.select("vin", F.col("ts").cast("timestamp").alias("event_time")), layout)
+    timed = fr.assign_ranges(
+        readings.filter(F.col("ts").isNotNull()).select("vin", F.col("ts").cast("timestamp").alias("event_time")), layout
+    )
     counts = (
         timed.withWatermark("event_time", delay)
         .groupBy("fragment", F.window("event_time", window).alias("w"))

@@ -3,6 +3,7 @@ final result equals the batch answer, and a run with nothing new changes nothing
 
 from __future__ import annotations
 
+import datetime
 import os
 
 import duckdb
@@ -104,3 +105,28 @@ def test_loss_detection_resume_never_repeats_rows(spark, small_dir, scratch):
     assert_same(result, small_dir, LOSS_REPORT_SQL)
     again = jobs.stream_loss_detection(spark, small_dir, out, sources=sources)
     assert_same(again, small_dir, LOSS_REPORT_SQL)
+
+
+def test_windowed_counts_close_by_watermark(spark, small_dir, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    land(small_dir, "vehicle_logs", landing, 4, "ts NULLS FIRST")
+    got = {
+        (r["fragment"], r["window_start"]): r["record_count"]
+        for r in jobs.stream_windowed_counts_watermark(
+            spark, small_dir, out, source=landing, max_files_per_trigger=1, window="10 minutes", delay="1 hour"
+        ).collect()
+    }
+    con = duckdb.connect()
+    exact = dict(
+        ((f, w), n)
+        for f, w, n in con.execute(
+            f"""SELECT r.fragment, time_bucket(INTERVAL '10 minutes', l.ts) AS w, count(*)
+                FROM '{small_dir}/vehicle_logs.parquet' l
+                JOIN '{small_dir}/fragment_ranges.parquet' r ON l.vin BETWEEN r.vin_from AND r.vin_to
+                WHERE l.ts IS NOT NULL GROUP BY 1, 2"""
+        ).fetchall()
+    )
+    latest = con.execute(f"SELECT max(ts) FROM '{small_dir}/vehicle_logs.parquet'").fetchone()[0]
+    closed = {k for k in exact if k[1] + datetime.timedelta(minutes=10) <= latest - datetime.timedelta(hours=1)}
+    assert set(got) == closed
+    assert all(got[k] == exact[k] for k in got)
