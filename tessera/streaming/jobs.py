@@ -176,6 +176,15 @@ def _live_store(wh: Warehouse, table: str) -> DataFrame:
     return store.join(wh.read("purged_keys"), ["vin", "ts"], "left_anti")
 
 
+# The key index holds about this many keys per bucket, between these bucket counts.
+KEYS_PER_BUCKET = 1_000_000
+MIN_BUCKETS, MAX_BUCKETS = 16, 4096
+
+
+def _key_bucket(buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64("vin", "ts"), F.lit(buckets)).cast("int")
+
+
 def stream_purge_requests(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None,
     max_files_per_trigger: int | None = None,
@@ -184,29 +193,40 @@ def stream_purge_requests(
 
     The first request for a key, by ``(requested_at, request_id)``, removes all its rows.
     A ledger keeps, per purged key, that first request and the rows removed, so a request
-    arriving late but ordered earlier takes over the credit. Each batch appends its keys to a
-    tombstone table that readers apply on read; when the run ends the stores are rewritten
-    once without the tombstoned rows.
+    arriving late but ordered earlier takes over the credit.
+
+    Each run first counts the stores' rows per key into an index partitioned by a hash bucket
+    of the key; a micro-batch then joins its few keys with that index, and dynamic partition
+    pruning reads only the buckets those keys fall in, so a batch never scans the stores.
+    Each batch appends its keys to a tombstone table that readers apply on read; when the run
+    ends the stores are rewritten once without the tombstoned rows.
     """
     wh = warehouse(spark, "stream_purge_requests", out_dir)
     for table in STORE_TABLES.values():
         wh.adopt_if_missing(table, f"{data_dir.rstrip('/')}/{table}.parquet", SCHEMAS[table])
+    stored_rows = sum(wh.read(t).count() for t in STORE_TABLES.values())
+    buckets = max(MIN_BUCKETS, min(MAX_BUCKETS, stored_rows // KEYS_PER_BUCKET + 1))
+    held = reduce(DataFrame.unionByName, [_live_store(wh, t).select("vin", "ts") for t in STORE_TABLES.values()])
+    counted = held.groupBy("vin", "ts").agg(F.count(F.lit(1)).alias("rows")).withColumn("bucket", _key_bucket(buckets))
+    index = wh.replace("store_key_counts", counted.repartition("bucket"), partition_by=["bucket"])
     requests = _source(spark, data_dir, "purge_requests", source, max_files_per_trigger)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         tag = _tagged(batch_id)
         firsts = first_requests(batch)
         if not wh.has_tag("purge_ledger", tag):
-            held = reduce(
-                DataFrame.unionByName, [_live_store(wh, t).select("vin", "ts") for t in STORE_TABLES.values()]
-            )
-            present = held.join(firsts.select("vin", "ts"), ["vin", "ts"], "left_semi").groupBy("vin", "ts").agg(
-                F.count(F.lit(1)).alias("rows_removed")
+            keyed = firsts.withColumn("bucket", _key_bucket(buckets))
+            # At most ``buckets`` small numbers: reading only these index partitions is what
+            # keeps a batch from scanning the whole index.
+            touched = [r["bucket"] for r in keyed.select("bucket").distinct().collect()]
+            present = index.filter(F.col("bucket").isin(touched)).join(
+                F.broadcast(keyed.select("bucket", "vin", "ts")), ["bucket", "vin", "ts"], "left_semi"
             )
-            entries = firsts.join(present, ["vin", "ts"], "left").fillna(0, ["rows_removed"])
+            entries = firsts.join(present.select("vin", "ts", F.col("rows").alias("rows_removed")), ["vin", "ts"], "left")
+            entries = entries.fillna(0, ["rows_removed"])
             ledger = wh.read_or_empty("purge_ledger", LEDGER_SCHEMA).unionByName(entries.select(*_ledger_cols()))
             first = F.min_by(F.struct("request_id", "requested_at"), F.struct("requested_at", "request_id"))
-            merged = ledger.groupBy("vin", "ts").agg(first.alias("_f"), F.sum("rows_removed").alias("rows_removed"))
+            merged = ledger.groupBy("vin", "ts").agg(first.alias("_f"), F.max("rows_removed").alias("rows_removed"))
             wh.replace(
                 "purge_ledger",
                 merged.select("vin", "ts", "_f.request_id", "_f.requested_at",
