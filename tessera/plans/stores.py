@@ -512,3 +512,100 @@ SELECT 'Diagnostic', fragment, vin, ts, NULL::INTEGER, NULL::INTEGER, NULL::VARC
 FROM src WHERE NOT EXISTS (SELECT 1 FROM diagnostic_store d
                            WHERE d.fragment = src.fragment AND d.vin = src.vin AND d.ts = src.ts)
 """
+
+
+# ----- changed_value_columns ----------------------------------------------------------------
+def changed_value_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored row whose key is in the validated source, one row for every stored value that
+    differs from the source's, with both values as text. A stored row is matched to the source
+    by ``(vin, ts)`` whatever fragment it is filed under; each stored copy is its own row.
+
+    Each store is joined with the source on the full key, so a busy vehicle's rows spread over
+    tasks by time; the per-column comparison is an array of structs exploded in place.
+    """
+    stores, layout = _stores(spark, data_dir)
+    source = validated_logs(load_logs(spark, data_dir)).select(
+        "vin", "ts", *[F.col(c).alias(f"_s_{c}") for c in VALUE_COLUMNS]
+    )
+    out = []
+    for group, df in stores.items():
+        cols = layout.group(group).columns
+        joined = df.join(source, ["vin", "ts"], "inner")
+        checks = F.array(*[
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.col(f"_s_{c}").cast("string").alias("source_value"),
+                F.col(c).cast("string").alias("stored_value"),
+                (~F.col(c).eqNullSafe(F.col(f"_s_{c}"))).alias("_differs"),
+            )
+            for c in cols
+        ])
+        out.append(
+            joined.select(F.lit(group).alias("group_name"), "fragment", "vin", "ts",
+                          F.explode(F.filter(checks, lambda x: x["_differs"])).alias("_d"))
+            .select("group_name", "fragment", "vin", "ts", "_d.column_name", "_d.source_value", "_d.stored_value")
+        )
+    return reduce(DataFrame.unionByName, out)
+
+
+CHANGED_VALUE_COLUMNS_SQL = f"""
+WITH {VALIDATED_SQL}
+SELECT 'Operational' AS group_name, o.fragment, o.vin, o.ts, 'speed' AS column_name,
+       s.speed::VARCHAR AS source_value, o.speed::VARCHAR AS stored_value
+FROM operational_store o JOIN s ON s.vin = o.vin AND s.ts = o.ts WHERE o.speed IS DISTINCT FROM s.speed
+UNION ALL
+SELECT 'Operational', o.fragment, o.vin, o.ts, 'fuel_level', s.fuel_level::VARCHAR, o.fuel_level::VARCHAR
+FROM operational_store o JOIN s ON s.vin = o.vin AND s.ts = o.ts WHERE o.fuel_level IS DISTINCT FROM s.fuel_level
+UNION ALL
+SELECT 'Operational', o.fragment, o.vin, o.ts, 'location', s.location, o.location
+FROM operational_store o JOIN s ON s.vin = o.vin AND s.ts = o.ts WHERE o.location IS DISTINCT FROM s.location
+UNION ALL
+SELECT 'Diagnostic', d.fragment, d.vin, d.ts, 'engine_temp', s.engine_temp::VARCHAR, d.engine_temp::VARCHAR
+FROM diagnostic_store d JOIN s ON s.vin = d.vin AND s.ts = d.ts WHERE d.engine_temp IS DISTINCT FROM s.engine_temp
+"""
+
+
+# ----- fragment_freshness -------------------------------------------------------------------
+def fragment_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per range-and-group fragment: the latest reading time and arrival time of the raw logs
+    in that range, the latest reading time held in the stored fragment, and the lag between the
+    two in whole seconds (null while the stored fragment is empty)."""
+    stores, layout = _stores(spark, data_dir, with_ranges=True)
+    source = fr.assign_ranges(load_logs(spark, data_dir).select("vin", "ts", "received_at"), layout).groupBy(
+        "fragment"
+    ).agg(F.max("ts").alias("source_latest_ts"), F.max("received_at").alias("source_latest_received_at"))
+    stored = reduce(
+        DataFrame.unionByName,
+        [df.groupBy("fragment").agg(F.max("ts").alias("store_latest_ts")).withColumn("group_name", F.lit(g))
+         for g, df in stores.items()],
+    )
+    pairs = layout.group_fragments_frame(spark)
+    lag = F.expr("timestampdiff(SECOND, store_latest_ts, source_latest_ts)")
+    return (
+        pairs.join(source, "fragment", "left").join(stored, ["fragment", "group_name"], "left")
+        .select(
+            F.col("group_fragment").alias("fragment"),
+            "source_latest_ts", "source_latest_received_at", "store_latest_ts",
+            lag.cast("bigint").alias("lag_seconds"),
+        )
+    )
+
+
+FRAGMENT_FRESHNESS_SQL = """
+WITH src AS (
+  SELECT r.fragment, max(l.ts) AS source_latest_ts, max(l.received_at) AS source_latest_received_at
+  FROM vehicle_logs l JOIN fragment_ranges r ON l.vin BETWEEN r.vin_from AND r.vin_to GROUP BY 1
+),
+st AS (
+  SELECT fragment, 'Operational' AS group_name, max(ts) AS store_latest_ts FROM operational_store GROUP BY 1
+  UNION ALL SELECT fragment, 'Diagnostic', max(ts) FROM diagnostic_store GROUP BY 1
+),
+g AS (SELECT DISTINCT group_name FROM column_groups)
+SELECT r.fragment || '_' || g.group_name AS fragment, src.source_latest_ts, src.source_latest_received_at,
+       st.store_latest_ts,
+       CASE WHEN st.store_latest_ts IS NULL OR src.source_latest_ts IS NULL THEN NULL
+            ELSE (epoch_us(src.source_latest_ts) - epoch_us(st.store_latest_ts)) // 1000000 END AS lag_seconds
+FROM fragment_ranges r CROSS JOIN g
+LEFT JOIN src ON src.fragment = r.fragment
+LEFT JOIN st ON st.fragment = r.fragment AND st.group_name = g.group_name
+"""
