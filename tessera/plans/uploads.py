@@ -243,3 +243,46 @@ UNION ALL
 SELECT fd.fragment || '_Diagnostic', coalesce(bd.n, 0), coalesce(na.n, 0), coalesce(bd.n, 0) + coalesce(na.n, 0)
 FROM fd LEFT JOIN bd USING (fragment) LEFT JOIN na USING (fragment)
 """
+
+
+# ----- upload_file_summary ------------------------------------------------------------------
+def upload_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per upload file: its non-blank, non-header lines (each line id once), how many were
+    accepted and rejected, rejections by reason, and accepted readings whose key the raw log
+    table already holds. Lines are partitioned by line id once, for parsing and de-duplication;
+    the key check is one semi-join on ``(vin, ts)``."""
+    lines = by_line_id(read_table(spark, data_dir, "upload_lines"))
+    parsed = parse_upload_lines(lines).filter(F.col("status") != "skipped").dropDuplicates(["line_id"])
+    logged = load_logs(spark, data_dir).select("vin", "ts").filter(F.col("vin").isNotNull() & F.col("ts").isNotNull())
+    held = parsed.filter(F.col("status") == "accepted").join(logged.distinct(), ["vin", "ts"], "left_semi").select(
+        "line_id", F.lit(True).alias("_held")
+    )
+    flagged = parsed.join(held, "line_id", "left")
+    reasons = ("field_count", "bad_ts", "bad_vin", "bad_int", "bad_location")
+    return flagged.groupBy("upload_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("lines"),
+        F.count_if(F.col("status") == "accepted").cast("bigint").alias("accepted"),
+        F.count_if(F.col("status") == "rejected").cast("bigint").alias("rejected"),
+        *[F.count_if(F.col("reason") == r).cast("bigint").alias(r) for r in reasons],
+        F.count_if(F.col("_held").isNotNull()).cast("bigint").alias("already_logged"),
+    )
+
+
+UPLOAD_FILE_SUMMARY_SQL = f"""
+WITH {PARSED_SQL},
+one AS (SELECT DISTINCT ON (line_id) line_id, upload_id, reason, f_vin, f_ts FROM parsed ORDER BY line_id),
+held AS (
+  SELECT a.line_id FROM accepted a
+  WHERE EXISTS (SELECT 1 FROM vehicle_logs l WHERE l.vin = a.vin AND l.ts = a.ts)
+)
+SELECT upload_id, count(*) AS lines,
+       count(*) FILTER (WHERE reason IS NULL) AS accepted,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS rejected,
+       count(*) FILTER (WHERE reason = 'field_count') AS field_count,
+       count(*) FILTER (WHERE reason = 'bad_ts') AS bad_ts,
+       count(*) FILTER (WHERE reason = 'bad_vin') AS bad_vin,
+       count(*) FILTER (WHERE reason = 'bad_int') AS bad_int,
+       count(*) FILTER (WHERE reason = 'bad_location') AS bad_location,
+       count(*) FILTER (WHERE line_id IN (SELECT line_id FROM held)) AS already_logged
+FROM one GROUP BY upload_id
+"""
