@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import canonical_location, canonical_vin
 from tessera.operators import conform as cf
-from tessera.plans.common import RAW_COLUMNS, VALIDATED_SQL, load_logs, warehouse
+from tessera.operators.ordering import previous_in_order
 from tessera.operators.tables import ordered_listing as ordered_listing_of
 from tessera.operators.tables import row_counts
+from tessera.plans.common import RAW_COLUMNS, VALIDATED_SQL, load_logs, warehouse
 from tessera.sources.tables import read_table
 
 
@@ -234,3 +235,50 @@ ORDERED_LISTING_SQL = """
 SELECT * FROM vehicle_logs ORDER BY vin NULLS FIRST, ts NULLS FIRST
 """
 
+
+
+# ----- vehicle_day_gaps ---------------------------------------------------------------------
+def vehicle_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vehicle and day: readings and the longest gap between consecutive readings, in the
+    raw logs and in the stores (keys held by either group). A reading lost from both groups
+    never shows in a key comparison, but it widens a gap in the stores.
+
+    Readings are distinct ``(vin, ts)`` keys; a gap is attributed to the day of its later
+    reading, in whole seconds. The previous reading is found without a per-vehicle window.
+    """
+    logs = load_logs(spark, data_dir).select("vin", "ts")
+    stores = [read_table(spark, data_dir, t).select("vin", "ts") for t in ("operational_store", "diagnostic_store")]
+    sides = {"source": logs, "store": stores[0].unionByName(stores[1])}
+    per_day = []
+    for name, keys in sides.items():
+        distinct = keys.filter(F.col("vin").isNotNull() & F.col("ts").isNotNull()).distinct()
+        gaps = previous_in_order(distinct, "vin", "ts", ["ts"]).select(
+            "vin",
+            F.to_date("ts").alias("day"),
+            F.expr("timestampdiff(MICROSECOND, prev_ts, ts) div 1000000").alias("gap"),
+        )
+        per_day.append(gaps.groupBy("vin", "day").agg(
+            F.count(F.lit(1)).alias(f"{name}_readings"), F.max("gap").alias(f"{name}_max_gap_seconds")
+        ))
+    joined = per_day[0].join(per_day[1], ["vin", "day"], "full_outer")
+    return joined.select(
+        "vin", "day",
+        F.coalesce("source_readings", F.lit(0)).cast("bigint").alias("source_readings"),
+        F.coalesce("store_readings", F.lit(0)).cast("bigint").alias("stored_readings"),
+        F.col("source_max_gap_seconds").cast("bigint").alias("source_max_gap_seconds"),
+        F.col("store_max_gap_seconds").cast("bigint").alias("store_max_gap_seconds"),
+    )
+
+
+VEHICLE_DAY_GAPS_SQL = """
+WITH s AS (SELECT DISTINCT vin, ts FROM vehicle_logs WHERE vin IS NOT NULL AND ts IS NOT NULL),
+sg AS (SELECT vin, ts, (epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY vin ORDER BY ts))) // 1000000 AS gap FROM s),
+sa AS (SELECT vin, ts::DATE AS day, count(*) AS n, max(gap) AS g FROM sg GROUP BY 1, 2),
+k AS (SELECT vin, ts FROM operational_store UNION SELECT vin, ts FROM diagnostic_store),
+kg AS (SELECT vin, ts, (epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY vin ORDER BY ts))) // 1000000 AS gap FROM k),
+ka AS (SELECT vin, ts::DATE AS day, count(*) AS n, max(gap) AS g FROM kg GROUP BY 1, 2)
+SELECT coalesce(sa.vin, ka.vin) AS vin, coalesce(sa.day, ka.day) AS day,
+       coalesce(sa.n, 0) AS source_readings, coalesce(ka.n, 0) AS stored_readings,
+       sa.g AS source_max_gap_seconds, ka.g AS store_max_gap_seconds
+FROM sa FULL JOIN ka ON sa.vin = ka.vin AND sa.day = ka.day
+"""
