@@ -38,9 +38,10 @@ def failure_drill(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """The whole scenario: fragment the validated logs, delete ``n`` sampled rows of one group
     fragment, rebuild before and after, locate the loss and give the six-metric verdict.
     Every intermediate table is written, and every count is taken from a written table."""
-    layout, validated, groups = _validated_split(spark, data_dir)
+    layout = load_layout(spark, data_dir)
     wh = warehouse(spark, "failure_drill", out_dir)
-    source = wh.replace("validated_logs", validated)
+    source = wh.replace("validated_logs", validated_logs(load_logs(spark, data_dir)))
+    groups = fr.split_columns(fr.assign_ranges(source, layout), layout)
     written = {g: wh.replace(f"group_{g.lower()}", df, partition_by=["fragment"]) for g, df in groups.items()}
     target = written[group]
     drawn = wh.replace("deleted_rows", draw_exact(target.filter(F.col("fragment") == fragment), n).drop("draw_rank"))
