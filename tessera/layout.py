@@ -97,6 +97,18 @@ class Layout:
             expr = F.when(cond, F.lit(r.name)) if expr is None else expr.when(cond, F.lit(r.name))
         return F.lit(None).cast("string") if expr is None else expr
 
+    def in_some_range(self, column: Column | str | None = None) -> Column:
+        """True when the value lies in a declared range: an OR of simple comparisons, which
+        Parquet scans can use against row-group statistics to skip data outside every range."""
+        value = F.col(self.range_column) if column is None else (
+            F.col(column) if isinstance(column, str) else column
+        )
+        cond = None
+        for r in self.ranges:
+            inside = (value >= F.lit(r.low)) & (value <= F.lit(r.high))
+            cond = inside if cond is None else cond | inside
+        return F.lit(False) if cond is None else cond
+
     def group(self, name: str) -> ColumnGroup:
         for g in self.groups:
             if g.name == name:

@@ -24,8 +24,9 @@ def with_range(df: DataFrame, layout: Layout) -> DataFrame:
 
 
 def assign_ranges(df: DataFrame, layout: Layout) -> DataFrame:
-    """Rows that lie in a range, labelled with its name; rows in no range are left out."""
-    return with_range(df, layout).filter(F.col(layout.fragment_column).isNotNull())
+    """Rows that lie in a range, labelled with its name; rows in no range are left out. The
+    range test is also stated as a plain filter, so it reaches the Parquet scan."""
+    return with_range(df.filter(layout.in_some_range()), layout)
 
 
 def unassigned(df: DataFrame, layout: Layout) -> DataFrame:

@@ -4,10 +4,14 @@ full 10,000-row drill on seeded synthetic logs."""
 from __future__ import annotations
 
 import datetime
+import os
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from sqlcheck import TABLES, assert_same
+
 from tessera.layout import ColumnGroup, KeyRange, Layout, LayoutError
 from tessera.operators import fragments as fr
 from tessera.operators import loss
@@ -15,6 +19,7 @@ from tessera.operators.conform import constraint_audit, validated_logs
 from tessera.operators.generate import LOCATIONS, generate_logs, number_series
 from tessera.operators.sampling import delete_by_key, sample_exact
 from tessera.plans.common import load_layout, load_logs
+from tessera.plans.fragmenting import LAYOUT_CHECK_SQL, layout_check
 
 SCHEMA = "ts timestamp_ntz, vin string, speed int, fuel_level int, location string, engine_temp int"
 COLS = ["ts", "vin", "speed", "fuel_level", "location", "engine_temp"]
@@ -272,3 +277,24 @@ def test_three_groups_report_each_missing_group(spark):
     report = loss.loss_report(groups, layout).collect()
     assert sorted(r["missing_fragment"] for r in report) == ["H1_G2", "H1_G3"]
     assert fr.reconstruct(groups, layout).count() == 9
+
+
+def test_layout_check_reports_every_kind_of_problem(spark, small_dir, scratch):
+    for t in TABLES:
+        if t not in ("fragment_ranges", "column_groups"):
+            os.symlink(f"{small_dir}/{t}.parquet", f"{scratch}/{t}.parquet")
+    con = duckdb.connect()
+    # A made-up broken layout: an inverted range, an overlap, a repeated name, a key column in
+    # a group, a column in two groups, a column in no group and a column that does not exist.
+    con.execute(f"""COPY (SELECT * FROM (VALUES ('A', 'a', 'm'), ('B', 'k', 'z'), ('C', 'q', 'p'), ('A', 'x', 'y'))
+                 t(fragment, vin_from, vin_to)) TO '{scratch}/fragment_ranges.parquet' (FORMAT parquet)""")
+    con.execute(f"""COPY (SELECT * FROM (VALUES ('Operational', 'speed', 1), ('Operational', 'vin', 2),
+                 ('Diagnostic', 'speed', 1), ('Diagnostic', 'engine_temp', 2), ('Diagnostic', 'rpm', 3))
+                 t(group_name, column_name, position)) TO '{scratch}/column_groups.parquet' (FORMAT parquet)""")
+    result = layout_check(spark, scratch)
+    assert_same(result, scratch, LAYOUT_CHECK_SQL)
+    problems = {r["problem"] for r in result.collect()}
+    assert problems == {
+        "inverted_range", "overlap", "duplicate_fragment", "column_in_two_groups", "key_in_group",
+        "unplaced_column", "unknown_column",
+    }
