@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.layout import Layout
@@ -39,6 +43,20 @@ def warehouse(spark: SparkSession, job: str, out_dir: str | None) -> Warehouse:
     return Warehouse(spark, out_dir or run_folder(spark, job))
 
 
+T = TypeVar("T")
+
+
+def in_parallel(*steps: Callable[[], T]) -> list[T]:
+    """Run independent steps (typically writes of different tables) as concurrent Spark jobs
+    from driver threads, so a stage with few tasks does not leave the cluster idle; results
+    come back in the order given, and the first failure is raised."""
+    if len(steps) <= 1:
+        return [step() for step in steps]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 # DuckDB reference text shared by several queries: the validated readings ``s``.
 VALIDATED_SQL = """
 valid AS (

@@ -13,7 +13,7 @@ from tessera.operators.conform import validated_logs
 from tessera.operators.sampling import delete_by_key, sample_per_stratum
 from tessera.operators.sampling import sample_exact as draw_exact
 from tessera.operators.sampling import sample_vehicles as draw_vehicles
-from tessera.plans.common import VALIDATED_SQL, load_layout, load_logs, load_stores, warehouse
+from tessera.plans.common import VALIDATED_SQL, in_parallel, load_layout, load_logs, load_stores, warehouse
 from tessera.sources.tables import LOG_COLUMNS
 
 DRAW_SQL = "md5('42|' || vin || '|' || strftime(ts, '%Y-%m-%d %H:%M:%S.%f'))"
@@ -42,7 +42,10 @@ def failure_drill(spark: SparkSession, data_dir: str, out_dir: str | None = None
     wh = warehouse(spark, "failure_drill", out_dir)
     source = wh.replace("validated_logs", validated_logs(load_logs(spark, data_dir)))
     groups = fr.split_columns(fr.assign_ranges(source, layout), layout)
-    written = {g: wh.replace(f"group_{g.lower()}", df, partition_by=["fragment"]) for g, df in groups.items()}
+    names = list(groups)
+    written = dict(zip(names, in_parallel(
+        *[lambda g=g: wh.replace(f"group_{g.lower()}", groups[g], partition_by=["fragment"]) for g in names]
+    )))
     target = written[group]
     drawn = wh.replace("deleted_rows", draw_exact(target.filter(F.col("fragment") == fragment), n).drop("draw_rank"))
     after_groups = dict(written)
@@ -50,9 +53,11 @@ def failure_drill(spark: SparkSession, data_dir: str, out_dir: str | None = None
         f"group_{group.lower()}_after_failure", delete_by_key(target, drawn, ["fragment", "vin", "ts"]),
         partition_by=["fragment"],
     )
-    before = wh.replace("rebuilt_before_failure", fr.reconstruct(written, layout, LOG_COLUMNS))
-    after = wh.replace("rebuilt_after_failure", fr.reconstruct(after_groups, layout, LOG_COLUMNS))
-    report = wh.replace("loss_report", loss.loss_report(after_groups, layout))
+    before, after, report = in_parallel(
+        lambda: wh.replace("rebuilt_before_failure", fr.reconstruct(written, layout, LOG_COLUMNS)),
+        lambda: wh.replace("rebuilt_after_failure", fr.reconstruct(after_groups, layout, LOG_COLUMNS)),
+        lambda: wh.replace("loss_report", loss.loss_report(after_groups, layout)),
+    )
     wh.replace("loss_summary", report.groupBy("missing_fragment", "error_type").agg(
         F.count(F.lit(1)).cast("bigint").alias("missing_records")
     ))

@@ -11,7 +11,7 @@ from tessera.layout import ColumnGroup, equal_width_layout
 from tessera.operators import fragments as fr
 from tessera.operators import loss
 from tessera.operators.conform import validated_logs
-from tessera.plans.common import ASSIGNED_SQL, VALIDATED_SQL, load_layout, load_logs, warehouse
+from tessera.plans.common import ASSIGNED_SQL, VALIDATED_SQL, in_parallel, load_layout, load_logs, warehouse
 from tessera.sources.tables import LOG_COLUMNS, read_table
 
 
@@ -310,12 +310,14 @@ def fragment_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None
     wh = warehouse(spark, "fragment_logs", out_dir)
     validated = wh.replace("validated_logs", validated_logs(load_logs(spark, data_dir)))
     ranged = fr.with_range(validated, layout)
-    wh.replace("unassigned_logs", ranged.filter(F.col("fragment").isNull()).drop("fragment"))
     assigned = ranged.filter(F.col("fragment").isNotNull())
-    written = {}
-    for name, df in fr.split_columns(assigned, layout).items():
-        written[name] = wh.replace(f"group_{name.lower()}", df, partition_by=["fragment"])
-    return fr.group_counts(written, layout)
+    split = fr.split_columns(assigned, layout)
+    names = list(split)
+    results = in_parallel(
+        lambda: wh.replace("unassigned_logs", ranged.filter(F.col("fragment").isNull()).drop("fragment")),
+        *[lambda n=n: wh.replace(f"group_{n.lower()}", split[n], partition_by=["fragment"]) for n in names],
+    )
+    return fr.group_counts(dict(zip(names, results[1:])), layout)
 
 
 FRAGMENT_LOGS_SQL = f"""
@@ -336,10 +338,11 @@ def rebuild_and_count_check(spark: SparkSession, data_dir: str, out_dir: str | N
     wh = warehouse(spark, "rebuild_and_count_check", out_dir)
     logs = load_logs(spark, data_dir)
     assigned = fr.assign_ranges(logs.select(*LOG_COLUMNS), layout)
-    written = {
-        name: wh.replace(f"group_{name.lower()}", df, partition_by=["fragment"])
-        for name, df in fr.split_columns(assigned, layout).items()
-    }
+    split = fr.split_columns(assigned, layout)
+    names = list(split)
+    written = dict(zip(names, in_parallel(
+        *[lambda n=n: wh.replace(f"group_{n.lower()}", split[n], partition_by=["fragment"]) for n in names]
+    )))
     rebuilt = wh.replace("rebuilt_logs", fr.reconstruct(written, layout, LOG_COLUMNS))
     return loss.count_check(fr.count_frame(logs), fr.count_frame(rebuilt))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tessera.operators import fragments as fr
 from tessera.operators import loss
 from tessera.operators.conform import validated_logs
-from tessera.plans.common import STORE_TABLES, VALIDATED_SQL, load_layout, load_logs, load_stores, warehouse
+from tessera.plans.common import STORE_TABLES, VALIDATED_SQL, in_parallel, load_layout, load_logs, load_stores, warehouse
 from tessera.sources.tables import LOG_COLUMNS, SCHEMAS
 
 VALUE_COLUMNS = ("speed", "fuel_level", "location", "engine_temp")
@@ -437,17 +437,17 @@ def repair_fragment_store(spark: SparkSession, data_dir: str, out_dir: str | Non
     copies, write the repaired stores, and count rows per group fragment before and after."""
     stores, layout = _stores(spark, data_dir, with_ranges=True)
     wh = warehouse(spark, "repair_fragment_store", out_dir)
-    counts = []
-    for group, df in stores.items():
+
+    def repair(group: str) -> DataFrame:
         table = STORE_TABLES[group]
-        wh.adopt_if_missing(table, f"{data_dir.rstrip('/')}/{table}.parquet", SCHEMAS[table])
-        current = wh.read(table)
+        current = wh.adopt_if_missing(table, f"{data_dir.rstrip('/')}/{table}.parquet", SCHEMAS[table])
         repaired = (
             current.withColumn("fragment", layout.range_of()).filter(F.col("fragment").isNotNull()).distinct()
         )
         after = wh.replace(table, repaired.select(*current.columns), partition_by=["fragment"])
-        counts.append(_before_after(current, after, group))
-    return reduce(DataFrame.unionByName, counts)
+        return _before_after(current, after, group)
+
+    return reduce(DataFrame.unionByName, in_parallel(*[lambda g=g: repair(g) for g in stores]))
 
 
 def _before_after(before: DataFrame, after: DataFrame, group: str) -> DataFrame:
@@ -484,20 +484,20 @@ def restore_lost_rows_from_source(spark: SparkSession, data_dir: str, out_dir: s
     source = fr.assign_ranges(validated_logs(load_logs(spark, data_dir)), layout)
     wh = warehouse(spark, "restore_lost_rows_from_source", out_dir)
     keyed = ["fragment", "vin", "ts"]
-    restored = []
-    for group, df in stores.items():
+
+    def restore(group: str) -> DataFrame:
         table = STORE_TABLES[group]
         current = wh.adopt_if_missing(table, f"{data_dir.rstrip('/')}/{table}.parquet", SCHEMAS[table])
         missing = wh.replace(f"restored_{group.lower()}", source.join(current.select(*keyed), keyed, "left_anti"))
-        wh.append(table, missing.select(*df.columns), partition_by=["fragment"])
+        wh.append(table, missing.select(*stores[group].columns), partition_by=["fragment"])
         cols = layout.group(group).columns
-        restored.append(
-            missing.select(
-                F.lit(group).alias("group_name"), *keyed,
-                *[(F.col(c) if c in cols else F.lit(None).cast(t)).alias(c)
-                  for c, t in (("speed", "int"), ("fuel_level", "int"), ("location", "string"), ("engine_temp", "int"))],
-            )
+        return missing.select(
+            F.lit(group).alias("group_name"), *keyed,
+            *[(F.col(c) if c in cols else F.lit(None).cast(t)).alias(c)
+              for c, t in (("speed", "int"), ("fuel_level", "int"), ("location", "string"), ("engine_temp", "int"))],
         )
+
+    restored = in_parallel(*[lambda g=g: restore(g) for g in stores])
     return wh.replace("restored_rows", reduce(DataFrame.unionByName, restored))
 
 
