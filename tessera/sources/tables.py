@@ -115,6 +115,17 @@ class Warehouse:
         self._write(name, df, "full", _clean(tag), partition_by)
         return self.read(name)
 
+    def compact(self, name: str, min_deltas: int = 32, partition_by: Sequence[str] = ()) -> bool:
+        """Fold the deltas of ``name`` into one new full version once there are at least
+        ``min_deltas`` of them, so tables that grow by many small appends (one per stream
+        micro-batch) keep few files and a short version list. Tags of the folded deltas stay
+        visible, since earlier versions are kept. Returns whether it compacted."""
+        current = self._current(name)
+        if len(current) - 1 < min_deltas:
+            return False
+        self._write(name, self.read(name), "full", "compacted", partition_by)
+        return True
+
     def read_or_empty(self, name: str, schema: str | StructType) -> DataFrame:
         """The table, or an empty frame of ``schema`` when nothing was committed yet."""
         if self.exists(name):

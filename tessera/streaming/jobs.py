@@ -40,7 +40,9 @@ def _source(spark: SparkSession, data_dir: str, table: str, source: str | None,
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(data_dir)
 
 
-def _run(stream: DataFrame, wh: Warehouse, name: str, sink, mode: str = "append") -> None:
+def _run(stream: DataFrame, wh: Warehouse, name: str, sink, mode: str = "append", tables=()) -> None:
+    """Run the stream until the available input is processed, then compact the tables its
+    batches appended to."""
     query = (
         stream.writeStream.outputMode(mode)
         .foreachBatch(sink)
@@ -49,6 +51,9 @@ def _run(stream: DataFrame, wh: Warehouse, name: str, sink, mode: str = "append"
         .start()
     )
     query.awaitTermination()
+    for table, partition_by in tables:
+        if wh.exists(table):
+            wh.compact(table, partition_by=partition_by)
 
 
 def _tagged(batch_id: int) -> str:
@@ -75,7 +80,7 @@ def stream_fragment_counts(
     def sink(batch: DataFrame, batch_id: int) -> None:
         wh.append("range_counts", batch.withColumn("batch_id", F.lit(batch_id)), tag=_tagged(batch_id))
 
-    _run(counts, wh, "fragment_counts", sink, mode="update")
+    _run(counts, wh, "fragment_counts", sink, mode="update", tables=[("range_counts", ())])
     latest = (
         wh.read_or_empty("range_counts", "fragment string, record_count bigint, batch_id int")
         .groupBy("fragment").agg(F.max_by("record_count", "batch_id").alias("record_count"))
@@ -104,7 +109,7 @@ def stream_dedupe_readings(
     def sink(batch: DataFrame, batch_id: int) -> None:
         wh.append("first_arrivals", batch, tag=_tagged(batch_id))
 
-    _run(first, wh, "dedupe", sink, mode="update")
+    _run(first, wh, "dedupe", sink, mode="update", tables=[("first_arrivals", ())])
     emitted = wh.read_or_empty("first_arrivals", SCHEMAS["vehicle_logs"])
     return emitted.groupBy(*LOG_COLUMNS).agg(F.min("received_at").alias("received_at"))
 
@@ -129,7 +134,7 @@ def stream_late_row_split(
         wh.append("on_time_readings", batch.filter(~F.col("late")).select(*cols), ["fragment"], tag=_tagged(batch_id))
         wh.append("late_readings", batch.filter(F.col("late")).select(*cols), tag=_tagged(batch_id))
 
-    _run(split, wh, "late_split", sink)
+    _run(split, wh, "late_split", sink, tables=[("on_time_readings", ("fragment",)), ("late_readings", ())])
     schema = f"fragment string, {SCHEMAS['vehicle_logs']}"
     on_time = wh.read_or_empty("on_time_readings", schema).groupBy("fragment").agg(F.count(F.lit(1)).alias("on_time_rows"))
     late = wh.read_or_empty("late_readings", schema).groupBy("fragment").agg(F.count(F.lit(1)).alias("late_rows"))
@@ -159,7 +164,7 @@ def stream_ingest_upload_lines(
         wh.append("vehicle_logs", accepted, tag=_tagged(batch_id))
         wh.append("quarantined_lines", rejected, tag=_tagged(batch_id))
 
-    _run(parsed, wh, "ingest", sink)
+    _run(parsed, wh, "ingest", sink, tables=[("vehicle_logs", ()), ("quarantined_lines", ())])
     schema = f"{SCHEMAS['vehicle_logs']}, line_id bigint, upload_id bigint"
     return wh.read_or_empty("vehicle_logs", schema).select("line_id", "upload_id", *FIELDS, "received_at")
 
@@ -236,7 +241,7 @@ def stream_purge_requests(
         wh.append("purged_keys", firsts.select("vin", "ts"), tag=tag)
         wh.append("seen_requests", batch.select("request_id"), tag=tag)
 
-    _run(requests, wh, "purge", sink)
+    _run(requests, wh, "purge", sink, tables=[("purged_keys", ()), ("seen_requests", ())])
     for table in STORE_TABLES.values():
         if wh.exists("purged_keys"):
             wh.replace(table, _live_store(wh, table), partition_by=["fragment"])
@@ -281,7 +286,7 @@ def stream_loss_detection(
     def sink(batch: DataFrame, batch_id: int) -> None:
         wh.append("key_presence", batch.withColumn("batch_id", F.lit(batch_id)), tag=_tagged(batch_id))
 
-    _run(presence, wh, "presence", sink, mode="update")
+    _run(presence, wh, "presence", sink, mode="update", tables=[("key_presence", ())])
     report_schema = (
         "fragment string, vin string, ts timestamp_ntz, error_type string, missing_fragment string, "
         "missing_columns string, description string, copy int"
@@ -358,7 +363,7 @@ def stream_windowed_counts_watermark(
     def sink(batch: DataFrame, batch_id: int) -> None:
         wh.append("windowed_counts", batch, tag=_tagged(batch_id))
 
-    _run(counts, wh, "windowed", sink, mode="append")
+    _run(counts, wh, "windowed", sink, mode="append", tables=[("windowed_counts", ())])
     return wh.read_or_empty(
         "windowed_counts", "fragment string, window_start timestamp_ntz, window_end timestamp_ntz, record_count bigint"
     )

@@ -106,3 +106,15 @@ def test_union_tagged_labels_each_source(spark):
     b = spark.createDataFrame([(3,)], "k int")
     rows = sorted(tuple(r) for r in union_tagged({"H1": a, "H2": b}).collect())
     assert rows == [("H1", 1), ("H1", 2), ("H2", 3)]
+
+
+def test_compaction_keeps_rows_and_tags(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    for i in range(5):
+        wh.append("t", spark.range(i * 10, i * 10 + 10), tag=f"b{i}")
+    assert not wh.compact("t", min_deltas=10)
+    assert wh.compact("t", min_deltas=3)
+    assert wh.read("t").count() == 50
+    assert wh.has_tag("t", "b2")
+    assert not wh.append("t", spark.range(3), tag="b2")
+    assert wh.read("t").count() == 50
