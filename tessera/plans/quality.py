@@ -66,11 +66,15 @@ UNION ALL SELECT 'primary_key', 'vin, ts', coalesce(sum(n - 1), 0)::BIGINT
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys held by more than one reading, with copies, distinct versions and arrival span."""
     logs = load_logs(spark, data_dir).filter(F.col("vin").isNotNull() & F.col("ts").isNotNull())
-    per_key = logs.groupBy("vin", "ts").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.count_distinct(F.struct(*[F.col(c) for c in cf.VALUES])).alias("versions"),
-        F.min("received_at").alias("first_received"),
-        F.max("received_at").alias("last_received"),
+    # Partitioned once by key: the per-version and the per-key aggregation both run in place.
+    per_version = logs.repartition("vin", "ts").groupBy("vin", "ts", *cf.VALUES).agg(
+        F.count(F.lit(1)).alias("n"), F.min("received_at").alias("lo"), F.max("received_at").alias("hi")
+    )
+    per_key = per_version.groupBy("vin", "ts").agg(
+        F.sum("n").alias("copies"),
+        F.count(F.lit(1)).alias("versions"),
+        F.min("lo").alias("first_received"),
+        F.max("hi").alias("last_received"),
     )
     return per_key.filter(F.col("copies") > 1).select(
         "vin", "ts", F.col("copies").cast("bigint").alias("copies"), F.col("versions").cast("bigint").alias("versions"),

@@ -266,11 +266,15 @@ def vehicle_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         DataFrame.unionByName,
         [df.select("fragment", "vin", "ts", F.lit(g).alias("_g")) for g, df in stores.items()],
     )
-    per_fragment_key = stacked.groupBy("vin", "ts", "fragment").agg(
-        F.count_if(F.col("_g") == "Operational").alias("o"), F.count_if(F.col("_g") == "Diagnostic").alias("d")
-    )
-    per_key = per_fragment_key.groupBy("vin", "ts").agg(
-        F.sum("o").alias("o"), F.sum("d").alias("d"), F.max((F.col("o") > 0) & (F.col("d") > 0)).alias("complete")
+    # Per key, the fragments each group files it under: at most one entry per declared or
+    # misfiled fragment, so the sets are bounded by the layout, not by the data.
+    is_o, is_d = F.col("_g") == "Operational", F.col("_g") == "Diagnostic"
+    per_key = stacked.groupBy("vin", "ts").agg(
+        F.count_if(is_o).alias("o"),
+        F.count_if(is_d).alias("d"),
+        (F.size(F.array_intersect(
+            F.collect_set(F.when(is_o, F.col("fragment"))), F.collect_set(F.when(is_d, F.col("fragment")))
+        )) > 0).alias("complete"),
     )
     per_vin = per_key.groupBy("vin").agg(
         F.sum("o").cast("bigint").alias("operational_rows"),
