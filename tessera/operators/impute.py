@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import checkpoint_root
+
 SPEED_BAND_WIDTH = 10
 # Pseudo-count of the band mean in a vehicle's shrunken band mean.
 SHRINK = 20.0
@@ -27,11 +29,14 @@ def fit_temperature_model(matched: DataFrame) -> dict[str, DataFrame]:
     """Model tables from rows with both ``speed`` and ``engine_temp``: the overall mean, the
     mean per speed band, and count and sum per vehicle and band."""
     rows = matched.filter(F.col("engine_temp").isNotNull()).withColumn("band", speed_band("speed"))
-    overall = rows.agg(F.avg("engine_temp").alias("overall_mean"))
-    per_band = rows.groupBy("band").agg(F.avg("engine_temp").alias("band_mean"))
+    # One pass over the matched rows, saved once (one row per vehicle and band); the band and
+    # overall means are sums of its sums.
+    checkpoint_root(matched.sparkSession)
     per_vin_band = rows.groupBy("vin", "band").agg(
         F.count(F.lit(1)).alias("vb_n"), F.sum("engine_temp").alias("vb_sum")
-    )
+    ).checkpoint(eager=True)
+    per_band = per_vin_band.groupBy("band").agg((F.sum("vb_sum") / F.sum("vb_n")).alias("band_mean"))
+    overall = per_vin_band.agg((F.sum("vb_sum") / F.sum("vb_n")).alias("overall_mean"))
     return {"overall": overall, "band": per_band, "vin_band": per_vin_band}
 
 

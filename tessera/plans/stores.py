@@ -303,13 +303,16 @@ FROM kc LEFT JOIN o USING (vin) LEFT JOIN d USING (vin) LEFT JOIN cc USING (vin)
 def reconcile_counts_per_fragment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per range: validated source rows, rows of each stored group, and rows the stores rebuild."""
     stores, layout = _stores(spark, data_dir, with_ranges=True)
-    source = fr.assign_ranges(validated_logs(load_logs(spark, data_dir)).select("vin"), layout)
-    parts = [
-        source.groupBy("fragment").agg(F.count(F.lit(1)).alias("source_rows")),
-        stores["Operational"].groupBy("fragment").agg(F.count(F.lit(1)).alias("operational_rows")),
-        stores["Diagnostic"].groupBy("fragment").agg(F.count(F.lit(1)).alias("diagnostic_rows")),
-        fr.rebuilt_pairs_per_fragment(stores, layout).withColumnRenamed("n", "rebuilt_rows"),
-    ]
+    source = fr.assign_ranges(validated_logs(load_logs(spark, data_dir)).select("vin", "ts"), layout)
+    # Store rows and rebuilt pairs per fragment come from one per-key count of both stores.
+    index = {g.name: i for i, g in enumerate(layout.groups)}
+    op, diag = F.col(f"_n{index['Operational']}"), F.col(f"_n{index['Diagnostic']}")
+    stored = loss.key_presence(stores, layout).groupBy("fragment").agg(
+        F.sum(op).alias("operational_rows"),
+        F.sum(diag).alias("diagnostic_rows"),
+        F.sum(F.when(F.col("_alone").isNull(), op * diag).otherwise(0)).alias("rebuilt_rows"),
+    )
+    parts = [source.groupBy("fragment").agg(F.count(F.lit(1)).alias("source_rows")), stored]
     out = layout.ranges_frame(spark)
     for p in parts:
         out = out.join(p, "fragment", "left")
