@@ -66,3 +66,45 @@ def split_oversized_fragments(spark: SparkSession, data_dir: str, parts_cap: int
     layout = load_layout(spark, data_dir)
     counts = sk.value_counts(load_logs(spark, data_dir).select("vin")).checkpoint(eager=True)
     return sk.split_oversized(counts, list(layout.ranges), parts_cap)
+
+
+# Each recursion step replaces the largest splittable range by its two halves; the last step
+# holds the final ranges.
+SPLIT_OVERSIZED_FRAGMENTS_SQL = """
+WITH RECURSIVE
+v AS (SELECT vin, count(*)::BIGINT AS c FROM vehicle_logs WHERE vin IS NOT NULL GROUP BY vin),
+cap AS (SELECT CAST(ceil(sum(v.c) / 8.0) AS BIGINT) AS cap
+        FROM v JOIN fragment_ranges r ON v.vin BETWEEN r.vin_from AND r.vin_to),
+steps(i, name, lo, hi) AS (
+  SELECT 0, fragment, vin_from, vin_to FROM fragment_ranges
+  UNION ALL
+  (
+    WITH cur AS (SELECT * FROM steps),
+    sized AS (
+      SELECT cur.i, cur.name, cur.lo, cur.hi, coalesce(sum(v.c), 0) AS n, count(v.vin) AS k
+      FROM cur LEFT JOIN v ON v.vin BETWEEN cur.lo AND cur.hi GROUP BY ALL
+    ),
+    pick AS (SELECT sized.* FROM sized, cap WHERE n > cap AND k >= 2 ORDER BY n DESC, name LIMIT 1),
+    members AS (
+      SELECT v.vin, v.c, sum(v.c) OVER (ORDER BY v.vin) AS acc, row_number() OVER (ORDER BY v.vin DESC) AS from_end
+      FROM pick JOIN v ON v.vin BETWEEN pick.lo AND pick.hi
+    ),
+    cut AS (
+      SELECT (SELECT min(vin) FROM members, pick WHERE 2 * acc >= pick.n) AS reached,
+             (SELECT vin FROM members WHERE from_end = 1) AS last_vin,
+             (SELECT vin FROM members WHERE from_end = 2) AS before_last
+    ),
+    split AS (SELECT CASE WHEN reached = last_vin THEN before_last ELSE reached END AS vj FROM cut),
+    upper AS (SELECT min(m.vin) AS vk FROM members m, split WHERE m.vin > split.vj)
+    SELECT cur.i + 1, cur.name, cur.lo, cur.hi FROM cur WHERE EXISTS (SELECT 1 FROM pick)
+      AND cur.name NOT IN (SELECT name FROM pick)
+    UNION ALL
+    SELECT pick.i + 1, pick.name || 'a', pick.lo, split.vj FROM pick, split
+    UNION ALL
+    SELECT pick.i + 1, pick.name || 'b', upper.vk, pick.hi FROM pick, upper
+  )
+),
+final AS (SELECT * FROM steps WHERE i = (SELECT max(i) FROM steps))
+SELECT final.name AS fragment, final.lo AS vin_from, final.hi AS vin_to, coalesce(sum(v.c), 0)::BIGINT AS record_count
+FROM final LEFT JOIN v ON v.vin BETWEEN final.lo AND final.hi GROUP BY ALL
+"""
