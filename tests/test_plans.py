@@ -45,3 +45,15 @@ def test_stratified_sample_limits_before_the_shuffle(spark, small_dir):
 def test_range_filter_on_a_stored_fragment_is_pushed(spark, small_dir):
     text = plan(drills.sample_exact(spark, small_dir))
     assert "PushedFilters: [IsNotNull(fragment), EqualTo(fragment,H3)]" in text
+
+
+def test_gaps_never_window_by_vehicle(spark, small_dir):
+    from tessera.plans.quality import vehicle_day_gaps
+
+    text = plan(vehicle_day_gaps(spark, small_dir))
+    windows = [line for line in text.splitlines() if line.strip().startswith(("Window ", "+- Window ", ":- Window "))
+               or " Window [" in line]
+    assert windows
+    for line in windows:
+        partition = line.split("], [", 1)[1].split("]", 1)[0] if "], [" in line else ""
+        assert not partition.startswith("vin"), line
