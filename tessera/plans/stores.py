@@ -616,3 +616,25 @@ FROM fragment_ranges r CROSS JOIN g
 LEFT JOIN src ON src.fragment = r.fragment
 LEFT JOIN st ON st.fragment = r.fragment AND st.group_name = g.group_name
 """
+
+
+# ----- misfiled_summary ---------------------------------------------------------------------
+def misfiled_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misfiled stored rows counted per group, stored fragment and the range their vin belongs
+    to (null for none), with the vehicles involved and the span of their vins. Rows piling up
+    between neighbouring ranges point at a moved boundary; scattered counts at damage."""
+    misfiled = misfiled_store_rows(spark, data_dir)
+    return misfiled.groupBy("group_name", "fragment", "expected_fragment").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.countDistinct("vin").cast("bigint").alias("vehicles"),
+        F.min("vin").alias("min_vin"),
+        F.max("vin").alias("max_vin"),
+    )
+
+
+MISFILED_SUMMARY_SQL = f"""
+WITH m AS ({MISFILED_STORE_ROWS_SQL})
+SELECT group_name, fragment, expected_fragment, count(*) AS rows, count(DISTINCT vin) AS vehicles,
+       min(vin) AS min_vin, max(vin) AS max_vin
+FROM m GROUP BY ALL
+"""
