@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _BLOCK = 256
@@ -56,3 +56,13 @@ def located(text: Column, pattern: str) -> Column:
         F.split(text, pattern, -1),
         lambda gaps: F.when(F.size(gaps) > 1, let(found, lambda f: sized(gaps, f))).otherwise(no_match),
     )
+
+
+def hashed_sample(rows: DataFrame, size: int, by: str, *also: str) -> DataFrame:
+    """At most ``size`` rows (for each value of ``also``), spread evenly over the hashes of column
+    ``by``: the smallest hash of each of ``size`` residue classes. Rows with equal ``by`` count once.
+    The same rows come out however the table is partitioned, and each task passes on ``size`` rows at
+    most, to many receivers."""
+    hashed = F.xxhash64(by)
+    first = F.min(F.struct(hashed.alias("h"), *(c for c in rows.columns if c not in also))).alias("s")
+    return rows.groupBy(*also, F.pmod(hashed, F.lit(size)).alias("class")).agg(first).select(*also, "s.*")

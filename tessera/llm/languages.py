@@ -11,9 +11,10 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.columns import hashed_sample
 from tessera.llm.texts import LOWER, byte_buffer, sliced
 
 #: Letters of sample text for each language, from at most SAMPLE_TEXTS of its labelled texts. The
@@ -149,16 +150,14 @@ class Languages:
 
 
 def fit(labelled: DataFrame) -> Languages:
-    """Learn the languages of ``labelled`` (``text``, ``lang``) from a bounded sample of each: the
-    texts that come first by hash. Rows without text or language are left out."""
+    """Learn the languages of ``labelled`` (``text``, ``lang``) from a bounded sample of each. Rows
+    without language, or with hardly any text, are left out."""
     text = F.substring("text", 1, 4 * SAMPLE_LETTERS // SAMPLE_TEXTS)
-    known = labelled.where("lang IS NOT NULL AND text IS NOT NULL AND length(text) > 40")
-    ranked = known.select("lang", text.alias("text"), F.xxhash64("text").alias("h"))
-    order = Window.partitionBy("lang").orderBy("h", "text")
-    rows = ranked.withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_TEXTS).collect()
+    known = labelled.where("lang IS NOT NULL AND length(text) > 40").select("lang", text.alias("text"))
+    rows = hashed_sample(known, SAMPLE_TEXTS, "text", "lang").collect()
     samples: dict[str, bytes] = {}
     for lang in {r.lang for r in rows}:
-        texts = [r.text for r in sorted((r for r in rows if r.lang == lang), key=lambda r: r.n)]
+        texts = [r.text for r in sorted((r for r in rows if r.lang == lang), key=lambda r: r.h)]
         flat, _ = letters(*byte_buffer(pa.array(texts, pa.large_string())))
         samples[lang] = flat[:SAMPLE_LETTERS].tobytes()
     longest = max(map(len, samples.values()), default=0)

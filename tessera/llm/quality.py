@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm import boosting
+from tessera.llm.columns import hashed_sample
 from tessera.llm.texts import SPACE, byte_buffer, count_bytes, find_words, repeated_runs, sliced, word_hashes
 
-#: Labelled rows that the trees are fitted on at most, the first by a hash of their id.
+#: Labelled rows that the trees are fitted on at most.
 SAMPLE_ROWS = 20_000
 THRESHOLD = 0.7
 
@@ -65,8 +66,8 @@ def features(texts: pa.Array) -> np.ndarray:
 def fit(docs: DataFrame, labels: DataFrame) -> boosting.Trees:
     """Learn from documents with a label: ``docs`` has ``doc_id`` and ``text``, ``labels`` has
     ``doc_id`` and ``quality`` (1: good, 0: bad). Rows without id or label are left out."""
-    known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").select("doc_id", "quality").distinct()
-    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(SAMPLE_ROWS)
+    known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").select("doc_id", "quality")
+    sample = hashed_sample(known, SAMPLE_ROWS, "doc_id").select("doc_id", "quality")
 
     def measure(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = features(batch.column("text"))
