@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm import boosting
-from tessera.llm.columns import let, located
+from tessera.llm.columns import hashed_sample, let, located
 
 #: The kinds in the order in which spans with the same start are listed.
 KINDS = ("email", "ip", "card", "phone", "number", "secret")
@@ -112,11 +112,11 @@ def candidates(text: Column) -> Column:
 
 
 def fit(docs: DataFrame) -> Model:
-    """Learn from the candidates of all texts of ``docs``: a sample of them, the first by hash."""
-    spans = docs.select(F.xxhash64("text").alias("h"), F.explode(candidates(F.col("text"))).alias("c"))
-    some = spans.orderBy(F.xxhash64("h", "c.first", "c.rank"), "h", "c").limit(SAMPLE)
-    rows = some.select("c.passes", *(f"c.{name}" for name in FEATURES)).collect()
-    table = np.array([list(map(float, r)) for r in rows]).reshape(-1, 1 + len(FEATURES))
+    """Learn from a sample of the candidates of all texts of ``docs``."""
+    spans = docs.select(F.xxhash64("text").alias("source"), F.explode(candidates(F.col("text"))).alias("c"))
+    spans = spans.select(F.xxhash64("source", "c.first", "c.rank").alias("id"), "c.passes", *(f"c.{name}" for name in FEATURES))
+    rows = sorted(hashed_sample(spans, SAMPLE, "id").select("id", "passes", *FEATURES).collect())
+    table = np.array([list(map(float, r[1:])) for r in rows]).reshape(-1, 1 + len(FEATURES))
     held = np.arange(len(table)) % 4 == 0
     x, y = table[:, 1:], table[:, 0]
     trees = boosting.fit(x[~held], y[~held], trees=20, depth=3)
