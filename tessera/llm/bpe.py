@@ -8,12 +8,14 @@ than handing it one word after another as a text.
 from __future__ import annotations
 
 import os
+import struct
 
 import regex
 from tokenizers import Tokenizer
 
-#: Words remembered; beyond it, the memory starts anew.
-REMEMBERED = 1_000_000
+#: Words remembered (some 50 MB); beyond it, the memory starts anew.
+REMEMBERED = 250_000
+ID_BYTES = 4
 
 #: How the tokenizers cut a text: English endings, letters, digits, other signs. The first gives a
 #: space to the word after it and keeps white space, the second drops it and cuts at every digit.
@@ -39,17 +41,21 @@ class WordEncoder:
         self._cut = regex.compile(words).findall
         self._model = self.tokenizer.model
         self._characters = _byte_characters()
-        self._known: dict[str, tuple[int, ...]] = {}
+        self._known: dict[str, bytes] = {}
 
-    def ids(self, text: str) -> list[int]:
-        """The ids of a short text without special tokens."""
-        out: list[int] = []
+    def ids(self, text: str) -> bytes:
+        """The ids of a short text without special tokens, as little-endian 32-bit integers."""
+        out = []
         for word in self._cut(text):
             ids = self._known.get(word)
             if ids is None:
                 if len(self._known) >= REMEMBERED:
                     self._known.clear()
                 shown = word.encode().decode("latin-1").translate(self._characters)
-                ids = self._known[word] = tuple([token.id for token in self._model.tokenize(shown)])
-            out += ids
-        return out
+                ids = self._known[word] = packed([token.id for token in self._model.tokenize(shown)])
+            out.append(ids)
+        return out[0] if len(out) == 1 else b"".join(out)
+
+
+def packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)

@@ -8,7 +8,6 @@ are too many, and at the end of a task, the emptiest are cut up to fill the othe
 
 from __future__ import annotations
 
-import struct
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import cache
@@ -19,14 +18,13 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from tessera.llm.bpe import REMEMBERED, WITHOUT_SPACE, WordEncoder
+from tessera.llm.bpe import ID_BYTES, REMEMBERED, WITHOUT_SPACE, WordEncoder, packed
 from tessera.llm.texts import byte_buffer, count_bytes, sliced
 
 SEQUENCE = 4096
 END = 2
 #: Partly filled sequences held open by a task.
 MAX_OPEN = 512
-ID_BYTES = 4
 
 SCHEMA = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -57,19 +55,15 @@ class Encoder:
         for text, whole in zip(column.to_pylist(), unusual.tolist(), strict=True):
             text = text or ""
             if whole or any(s in text for s in self.words.special):
-                out.append(_packed(self.words.tokenizer.encode(text, add_special_tokens=False).ids))
+                out.append(packed(self.words.tokenizer.encode(text, add_special_tokens=False).ids))
                 continue
             words = text.lower().split()
             for word in set(words).difference(known):
-                known[word] = _packed(self.words.ids(word))
+                known[word] = self.words.ids(word)
             out.append(b"".join(map(look, words)))
         return out
 
 
-def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
 @cache
 def _encoder(definition: str) -> Encoder:
     return Encoder(definition)

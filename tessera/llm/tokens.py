@@ -16,7 +16,7 @@ from functools import cache
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tessera.llm.bpe import REMEMBERED, WITH_SPACE, WordEncoder
+from tessera.llm.bpe import ID_BYTES, REMEMBERED, WITH_SPACE, WordEncoder
 from tessera.llm.texts import byte_buffer, sliced
 
 #: Unicode's white space; Python's own class has four separators more.
@@ -50,7 +50,7 @@ class Pieces:
         for part in self.special.split(text or ""):
             frequency = Counter(_PRE_TOKENS(part))
             for new in [t for t in frequency if t not in known]:
-                known[new] = len(self.words.ids(new))
+                known[new] = len(self.words.ids(new)) // ID_BYTES
             total += 1 + sum(known[t] * n for t, n in frequency.items())
         return total
 
