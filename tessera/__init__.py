@@ -6,6 +6,6 @@ named column groups), plus jobs in :mod:`tessera.plans` that read tables from a
 the operators, write their results and return a DataFrame.
 """
 
-from tessera.layout import ColumnGroup, Layout, LayoutError, VinRange
+from tessera.layout import ColumnGroup, KeyRange, Layout, LayoutError
 
-__all__ = ["ColumnGroup", "Layout", "LayoutError", "VinRange"]
+__all__ = ["ColumnGroup", "KeyRange", "Layout", "LayoutError"]

@@ -1,7 +1,7 @@
 """The declared fragmentation layout: key, range column, named closed ranges, column groups.
 
 A layout is configuration, not data: it has a handful of ranges and groups. It is read from
-its two small tables once, with an explicit size bound, and then turned into column
+its two small tables once, and then turned into column
 expressions that every executor evaluates locally, so assigning rows to ranges needs no join.
 """
 
@@ -14,9 +14,6 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Layout tables larger than this are rejected before they are fetched to the driver.
-MAX_LAYOUT_ROWS = 4096
-
 
 class LayoutError(ValueError):
     """Raised for a layout that is not well formed."""
@@ -39,10 +36,6 @@ class ColumnGroup:
     columns: tuple[str, ...]
 
 
-# Kept as the name the vehicle layout uses.
-VinRange = KeyRange
-
-
 @dataclass(frozen=True)
 class Layout:
     key: tuple[str, ...]
@@ -148,8 +141,8 @@ class Layout:
     ) -> Layout:
         """Read a layout from a ranges table ``(fragment, vin_from, vin_to)`` and a groups table
         ``(group_name, column_name, position)``."""
-        range_rows = _bounded_collect(ranges.select("fragment", "vin_from", "vin_to"))
-        group_rows = _bounded_collect(groups.select("group_name", "column_name", "position").distinct())
+        range_rows = ranges.select("fragment", "vin_from", "vin_to").collect()
+        group_rows = groups.select("group_name", "column_name", "position").distinct().collect()
         by_group: dict[str, list[tuple[int, str]]] = {}
         for g in group_rows:
             by_group.setdefault(g["group_name"], []).append((g["position"], g["column_name"]))
@@ -167,13 +160,6 @@ class Layout:
         )
 
 
-def _bounded_collect(df: DataFrame) -> list:
-    rows = df.limit(MAX_LAYOUT_ROWS + 1).collect()
-    if len(rows) > MAX_LAYOUT_ROWS:
-        raise LayoutError(f"layout table has more than {MAX_LAYOUT_ROWS} rows")
-    return rows
-
-
 def equal_width_layout(
     key_column: str,
     max_key: int,

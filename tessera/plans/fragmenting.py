@@ -144,7 +144,7 @@ def layout_check(spark: SparkSession, data_dir: str) -> DataFrame:
     unplaced = data.join(listed, "column_name", "left_anti").select(
         F.lit("unplaced_column").alias("problem"), F.col("column_name").alias("subject")
     )
-    unknown = listed.filter(~F.col("column_name").isin(*DATA_COLUMNS, *KEY_COLUMNS)).select(
+    unknown = listed.filter(~F.col("column_name").isin(*DATA_COLUMNS)).select(
         F.lit("unknown_column").alias("problem"), F.col("column_name").alias("subject")
     )
     return reduce(DataFrame.unionByName, [inverted, overlap, duplicate, two_groups, key_in_group, unplaced, unknown]).distinct()
@@ -166,7 +166,7 @@ SELECT 'unplaced_column', c FROM (VALUES ('speed'), ('fuel_level'), ('location')
   WHERE c NOT IN (SELECT column_name FROM column_groups)
 UNION
 SELECT 'unknown_column', column_name FROM column_groups
-  WHERE column_name NOT IN ('speed', 'fuel_level', 'location', 'engine_temp', 'vin', 'ts')
+  WHERE column_name NOT IN ('speed', 'fuel_level', 'location', 'engine_temp')
 """
 
 

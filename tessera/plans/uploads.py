@@ -195,29 +195,41 @@ def latest_per_key(readings: DataFrame) -> DataFrame:
 
 def append_uploads_to_fragments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append upload readings the stores lack to both stores under their range, leaving
-    existing rows alone; count rows per group fragment before, added and after."""
+    existing rows alone; count rows per group fragment before, added and after.
+
+    The new readings are written first, under a tag that their append to each store carries too.
+    A run that finds a store without that tag finishes it before it looks for new readings."""
     layout = load_layout(spark, data_dir)
     stores = load_stores(spark, data_dir)
     wh = warehouse(spark, "append_uploads_to_fragments", out_dir)
     for group, table in STORE_TABLES.items():
         wh.adopt_if_missing(table, f"{data_dir.rstrip('/')}/{table}.parquet", SCHEMAS[table])
     before = {g: wh.read(t) for g, t in STORE_TABLES.items()}
+
+    def append_to_stores(tag: str) -> None:
+        new = wh.read("appended_readings")
+        for group, table in STORE_TABLES.items():
+            wh.append(table, new.select(*stores[group].columns), partition_by=["fragment"], tag=tag)
+
+    last = wh.last_tag("appended_readings")
+    if last:
+        append_to_stores(last)
     readings = fr.assign_ranges(latest_per_key(accepted_readings(read_table(spark, data_dir, "upload_lines"))), layout)
-    held = reduce(DataFrame.unionByName, [df.select("vin", "ts") for df in before.values()]).distinct()
-    new = readings.join(held, ["vin", "ts"], "left_anti")
-    new = wh.replace("appended_readings", new)
-    for group, table in STORE_TABLES.items():
-        wh.append(table, new.select(*stores[group].columns), partition_by=["fragment"])
-    added = new.groupBy("fragment").agg(F.count(F.lit(1)).alias("rows_added"))
+    new = readings
+    for table in STORE_TABLES.values():
+        new = new.join(wh.read(table).select("vin", "ts"), ["vin", "ts"], "left_anti")
+    tag = f"upload{int((last or 'upload0').removeprefix('upload')) + 1}"
+    wh.replace("appended_readings", new, tag=tag)
+    append_to_stores(tag)
     out = []
     for group, table in STORE_TABLES.items():
         b = before[group].groupBy("fragment").agg(F.count(F.lit(1)).alias("rows_before"))
         a = wh.read(table).groupBy("fragment").agg(F.count(F.lit(1)).alias("rows_after"))
         out.append(
-            b.join(a, "fragment", "full_outer").join(added, "fragment", "left").select(
+            b.join(a, "fragment", "full_outer").select(
                 F.concat("fragment", F.lit(f"_{group}")).alias("group_fragment"),
                 F.coalesce("rows_before", F.lit(0)).cast("bigint").alias("rows_before"),
-                F.coalesce("rows_added", F.lit(0)).cast("bigint").alias("rows_added"),
+                (F.coalesce("rows_after", F.lit(0)) - F.coalesce("rows_before", F.lit(0))).cast("bigint").alias("rows_added"),
                 F.coalesce("rows_after", F.lit(0)).cast("bigint").alias("rows_after"),
             )
         )

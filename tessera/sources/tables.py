@@ -110,6 +110,10 @@ class Warehouse:
         clean = _clean(tag)
         return any(v[2] == clean for v in self._versions(name))
 
+    def last_tag(self, name: str) -> str | None:
+        """The tag of the newest write of ``name``, compactions aside."""
+        return next((v[2] for v in reversed(self._versions(name)) if v[2] != "compacted"), None)
+
     def replace(self, name: str, df: DataFrame, partition_by: Sequence[str] = (), tag: str = "x") -> DataFrame:
         """Make ``df`` the new content of ``name``; earlier versions are left in place, unread."""
         self._write(name, df, "full", _clean(tag), partition_by)

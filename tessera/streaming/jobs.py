@@ -31,13 +31,14 @@ LATE_AFTER_SECONDS = 3600
 
 def _source(spark: SparkSession, data_dir: str, table: str, source: str | None, max_files: int | None) -> DataFrame:
     """A file stream of ``table``: the folder ``source`` that its files land in, or, without
-    one, the table's own file in ``data_dir`` (the folder watched for that file name)."""
+    one, the table in ``data_dir``. Its path is given as a pattern, which a stream reads alike
+    whether the table is one file or a folder of them."""
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     if source:
         return reader.parquet(source)
-    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(data_dir)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{table}.parque[t]")
 
 
 def _run(stream: DataFrame, wh: Warehouse, name: str, sink, mode: str = "append", tables=()) -> None:
@@ -173,23 +174,6 @@ def stream_ingest_upload_lines(
 LEDGER_SCHEMA = "vin string, ts timestamp_ntz, request_id bigint, requested_at timestamp_ntz, rows_removed bigint"
 
 
-def _live_store(wh: Warehouse, table: str) -> DataFrame:
-    """A store without the rows whose key has been purged but not yet compacted away."""
-    store = wh.read(table)
-    if not wh.exists("purged_keys"):
-        return store
-    return store.join(wh.read("purged_keys"), ["vin", "ts"], "left_anti")
-
-
-# The key index holds about this many keys per bucket, between these bucket counts.
-KEYS_PER_BUCKET = 1_000_000
-MIN_BUCKETS, MAX_BUCKETS = 16, 4096
-
-
-def _key_bucket(buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64("vin", "ts"), F.lit(buckets)).cast("int")
-
-
 def stream_purge_requests(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None,
     max_files_per_trigger: int | None = None,
@@ -197,65 +181,42 @@ def stream_purge_requests(
     """Apply purge requests to both stores as they arrive; per request, the rows it removed.
 
     The first request for a key, by ``(requested_at, request_id)``, removes all its rows.
-    A ledger keeps, per purged key, that first request and the rows removed, so a request
-    arriving late but ordered earlier takes over the credit.
-
-    Each run first counts the stores' rows per key into an index partitioned by a hash bucket
-    of the key; a micro-batch then joins its few keys with that index, and dynamic partition
-    pruning reads only the buckets those keys fall in, so a batch never scans the stores.
-    Each batch appends its keys to a tombstone table that readers apply on read; when the run
-    ends the stores are rewritten once without the tombstoned rows.
+    A ledger has, for each batch and key, the first request and the rows the stores hold; read
+    together, a request that arrives late but is ordered earlier takes over the credit.
+
+    A batch's few keys are semi-joined with the stores, and its ledger entries appended. When the
+    run ends, the stores are written once without the purged rows, unless nothing was requested
+    since they last were.
     """
     wh = warehouse(spark, "stream_purge_requests", out_dir)
     for table in STORE_TABLES.values():
         wh.adopt_if_missing(table, f"{data_dir.rstrip('/')}/{table}.parquet", SCHEMAS[table])
-    stored_rows = sum(wh.read(t).count() for t in STORE_TABLES.values())
-    buckets = max(MIN_BUCKETS, min(MAX_BUCKETS, stored_rows // KEYS_PER_BUCKET + 1))
-    held = reduce(DataFrame.unionByName, [_live_store(wh, t).select("vin", "ts") for t in STORE_TABLES.values()])
-    counted = held.groupBy("vin", "ts").agg(F.count(F.lit(1)).alias("rows")).withColumn("bucket", _key_bucket(buckets))
-    index = wh.replace("store_key_counts", counted.repartition("bucket"), partition_by=["bucket"])
+    held = reduce(DataFrame.unionByName, [wh.read(t).select("vin", "ts") for t in STORE_TABLES.values()])
     requests = _source(spark, data_dir, "purge_requests", source, max_files_per_trigger)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        tag = _tagged(batch_id)
         firsts = first_requests(batch)
-        if not wh.has_tag("purge_ledger", tag):
-            keyed = firsts.withColumn("bucket", _key_bucket(buckets))
-            # At most ``buckets`` small numbers: reading only these index partitions is what
-            # keeps a batch from scanning the whole index.
-            touched = [r["bucket"] for r in keyed.select("bucket").distinct().collect()]
-            present = index.filter(F.col("bucket").isin(touched)).join(
-                F.broadcast(keyed.select("bucket", "vin", "ts")), ["bucket", "vin", "ts"], "left_semi"
-            )
-            entries = firsts.join(present.select("vin", "ts", F.col("rows").alias("rows_removed")), ["vin", "ts"], "left")
-            entries = entries.fillna(0, ["rows_removed"])
-            ledger = wh.read_or_empty("purge_ledger", LEDGER_SCHEMA).unionByName(entries.select(*_ledger_cols()))
-            first = F.min_by(F.struct("request_id", "requested_at"), F.struct("requested_at", "request_id"))
-            merged = ledger.groupBy("vin", "ts").agg(first.alias("_f"), F.max("rows_removed").alias("rows_removed"))
-            wh.replace(
-                "purge_ledger",
-                merged.select("vin", "ts", "_f.request_id", "_f.requested_at",
-                              F.col("rows_removed").cast("bigint").alias("rows_removed")),
-                tag=tag,
-            )
-        wh.append("purged_keys", firsts.select("vin", "ts"), tag=tag)
-        wh.append("seen_requests", batch.select("request_id"), tag=tag)
-
-    _run(requests, wh, "purge", sink, tables=[("purged_keys", ()), ("seen_requests", ())])
-    for table in STORE_TABLES.values():
-        if wh.exists("purged_keys"):
-            wh.replace(table, _live_store(wh, table), partition_by=["fragment"])
+        rows = held.join(firsts, ["vin", "ts"], "left_semi").groupBy("vin", "ts").agg(F.count(F.lit(1)).alias("rows_removed"))
+        entries = firsts.join(rows, ["vin", "ts"], "left").fillna(0, ["rows_removed"])
+        wh.append("purge_ledger", entries.select("vin", "ts", "request_id", "requested_at", "rows_removed"), tag=_tagged(batch_id))
+        wh.append("seen_requests", batch.select("request_id"), tag=_tagged(batch_id))
+
+    _run(requests, wh, "purge", sink, tables=[("purge_ledger", ()), ("seen_requests", ())])
+    entries = wh.read_or_empty("purge_ledger", LEDGER_SCHEMA)
+    if last := wh.last_tag("purge_ledger"):
+        for table in STORE_TABLES.values():
+            if not wh.has_tag(table, f"purged_{last}"):
+                left = wh.read(table).join(entries.select("vin", "ts"), ["vin", "ts"], "left_anti")
+                wh.replace(table, left, partition_by=["fragment"], tag=f"purged_{last}")
     seen = wh.read_or_empty("seen_requests", "request_id bigint").distinct()
-    ledger = wh.read_or_empty("purge_ledger", LEDGER_SCHEMA).select("request_id", "rows_removed")
+    ledger = entries.groupBy("vin", "ts").agg(
+        F.min_by("request_id", F.struct("requested_at", "request_id")).alias("request_id"), F.max("rows_removed").alias("rows_removed")
+    )
     return seen.join(ledger, "request_id", "left").select(
         "request_id", F.coalesce("rows_removed", F.lit(0)).cast("bigint").alias("rows_removed")
     )
 
 
-def _ledger_cols() -> list[str]:
-    return ["vin", "ts", "request_id", "requested_at", "rows_removed"]
-
-
 # ----- stream_loss_detection ----------------------------------------------------------------
 def stream_loss_detection(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, sources: dict[str, str] | None = None,
@@ -345,8 +306,12 @@ def stream_windowed_counts_watermark(
     layout = load_layout(spark, data_dir)
     wh = warehouse(spark, "stream_windowed_counts_watermark", out_dir)
     readings = _source(spark, data_dir, "vehicle_logs", source, max_files_per_trigger)
+    # A watermark needs instants. Taking the zone-free times as UTC keeps every window's length
+    # whatever the session's time zone is.
+    instant = F.concat(F.col("ts").cast("string"), F.lit("Z")).cast("timestamp")
+    zone_free = "timestamp_ntz'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, unix_seconds({}))"
     timed = fr.assign_ranges(
-        readings.filter(F.col("ts").isNotNull()).select("vin", F.col("ts").cast("timestamp").alias("event_time")), layout
+        readings.filter(F.col("ts").isNotNull()).select("vin", instant.alias("event_time")), layout
     )
     counts = (
         timed.withWatermark("event_time", delay)
@@ -354,8 +319,8 @@ def stream_windowed_counts_watermark(
         .agg(F.count(F.lit(1)).alias("record_count"))
         .select(
             "fragment",
-            F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-            F.col("w.end").cast("timestamp_ntz").alias("window_end"),
+            F.expr(zone_free.format("w.start")).alias("window_start"),
+            F.expr(zone_free.format("w.end")).alias("window_end"),
             F.col("record_count").cast("bigint").alias("record_count"),
         )
     )

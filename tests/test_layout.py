@@ -28,14 +28,6 @@ def test_groups_follow_position_and_copies_count_once(spark):
     assert layout.group("Diagnostic").columns == ("engine_temp",)
 
 
-def test_layout_tables_are_size_bounded(spark, monkeypatch):
-    monkeypatch.setattr(layout_module, "MAX_LAYOUT_ROWS", 3)
-    ranges = spark.createDataFrame([(f"H{i}", f"{i}a", f"{i}z") for i in range(5)], RANGES)
-    groups = spark.createDataFrame([("G", "speed", 1)], GROUPS)
-    with pytest.raises(LayoutError):
-        Layout.from_tables(ranges, groups)
-
-
 def test_quarantine_names_the_rule_each_row_breaks(spark):
     base = datetime.datetime(2026, 3, 2, 8, 0)
     # Made-up readings: one clean, one of each broken rule, and a key with two versions.
