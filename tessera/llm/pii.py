@@ -30,7 +30,7 @@ PATTERNS = {
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "number": r"(?<![0-9+(])\(?[0-9]{2,4}\)?[\x20./-]{1,2}[0-9]{3,4}[\x20./-][0-9]{3,4}(?![0-9])",
+    "number": r"(?<![0-9+(])(?<!\+[0-9]{1,3}[\x20.-]{1,2})\(?[0-9]{2,4}\)?[\x20./-]{1,2}[0-9]{3,4}[\x20./-][0-9]{3,4}(?![0-9])",
     "secret": r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{20,}+",
 }
 #: Characters before a span that count as its context, and words there that may announce it.
@@ -69,7 +69,7 @@ def _passes(kind: str, value: Column) -> Column:
         part = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{0,2})"
         return value.rlike(rf"\A{part}(?:\.{part}){{3}}\z")
     if kind == "secret":
-        return value.rlike(r"(?:[0-9][^0-9]+){4}") & value.rlike(r"(?:[A-Za-z][^A-Za-z]+){4}")
+        return value.rlike(r"(?:[0-9]++[A-Za-z]++){4}")
     digits = _digits(value)
     if kind == "card":
         return let(digits, lambda d: F.length(d).between(14, 19) & F.when(F.length(d).between(14, 19), _luhn(d)).otherwise(False))

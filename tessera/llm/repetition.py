@@ -16,8 +16,9 @@ from tessera.llm.texts import SPACE, byte_buffer, count_bytes, find_words, repea
 BASE_RUN = 5
 MIN_WORDS = 10
 MAX_REPEATED_WORDS = 20  # percent of the words
-#: Largest share of a text's word characters that repeated runs of so many words may hold.
-MAX_RUN_SHARE = {5: 0.15, 7: 0.13, 10: 0.10}
+#: Largest share of a text's word characters that repeated runs of so many words may hold. One line
+#: that a short but good text repeats stays below.
+MAX_RUN_SHARE = {3: 0.25, 5: 0.20, 10: 0.18}
 MAX_LINE_SHARE = 0.20
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))

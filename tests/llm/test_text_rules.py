@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -143,6 +144,18 @@ def test_personal_data(spark):
             assert after.text == row.text
 
 
+def test_trees_add_keys_and_national_numbers(spark):
+    # Made up: random keys and numbers that belong to nobody.
+    rng = random.Random(8)
+    key = lambda: "".join(rng.choice("0123456789") + rng.choice("abcdef") for _ in range(20))
+    number = lambda: f"({rng.randrange(200, 999)}) 555-{rng.randrange(1000, 9999)}"
+    texts = [f'{prose(i, 30)} token = "{key()}" call {number()} or +1 {number()} {prose(i + 500, 9)}' for i in range(200)]
+    docs = documents(spark, texts + [prose(i, 50) + f" {i}{'z' * 30}" for i in range(200)])
+    got = by_id(pii.find_personal_data(docs, pii.fit(docs)))
+    kinds = [[pii.KINDS[s["rank"]] for s in got[i].found] for i in range(400)]
+    assert kinds == [["secret", "number", "phone"]] * 200 + [[]] * 200
+
+
 def test_no_rows(spark):
     none = documents(spark).limit(0)
     items = spark.createDataFrame(ITEMS, "item_id string, text string")
