@@ -431,7 +431,7 @@ def orders_three_group_roundtrip(spark: SparkSession, data_dir: str) -> DataFram
     per range, source rows, rebuilt rows and rebuilt rows equal to their source row."""
     orders = spark.read.parquet(f"{data_dir.rstrip('/')}/orders.parquet")
     max_key = orders.agg(F.max("o_orderkey")).first()[0]
-    layout = equal_width_layout("o_orderkey", int(max_key if max_key is not None else -1), ORDER_GROUPS)
+    layout = equal_width_layout("o_orderkey", int(max_key or 0), ORDER_GROUPS)
     cols = ["o_orderkey", *layout.data_columns]
     assigned = fr.assign_ranges(orders.select(*cols), layout)
     groups = fr.split_columns(assigned, layout)

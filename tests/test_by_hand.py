@@ -57,6 +57,12 @@ def test_key_columns_in_a_group_are_unknown_data_columns(spark, scratch):
     }
 
 
+def test_empty_orders_give_a_zero_row_for_each_range(spark, small_dir, scratch):
+    read_table(spark, small_dir, "orders").limit(0).write.parquet(f"{scratch}/orders.parquet")
+    got = fragmenting.orders_three_group_roundtrip(spark, scratch).collect()
+    assert sorted(tuple(r)[:4] for r in got) == [(f"H{i}", 0, 0, 0) for i in range(1, 5)]
+
+
 def test_purge_record_survives_a_second_run(spark, small_dir, scratch):
     record = lambda: sorted(map(tuple, Warehouse(spark, scratch).read("applied_requests").collect()))
     purges.apply_purge_requests(spark, small_dir, scratch).collect()
