@@ -93,7 +93,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, length: int = WINDOW) -
     nothing. While the benchmark fits one block a row gives one row; with several blocks, rows
     with the same ``doc_id`` are taken as copies and give one.
     """
-    parts = [_scan(docs, Windows([tuple(r) for r in block.collect()], length)) for block in _blocks(benchmark, length)]
+    parts = [_scan(docs, _windows(block, length)) for block in _blocks(benchmark, length)]
     if len(parts) == 1:
         return parts[0]
     merged = reduce(DataFrame.unionByName, parts).groupBy("doc_id")
@@ -152,21 +152,55 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, length: int = WINDOW,
     with more than ``drop_above`` of its words in such passages is dropped.
 
     All columns are kept; those of documents without a passage stay as they are. Null and empty
-    texts are kept.
+    texts are kept. With several blocks of items, the words found are noted beside each document
+    until the last block is through, and then cut at once.
     """
-    for block in _blocks(benchmark, length):
-        docs = _cut(docs, Windows([tuple(r) for r in block.collect()], length), drop_above)
-    return docs
+    *others, last = _blocks(benchmark, length)
+    columns, noted = docs.columns, "words_found"
+    while noted in map(str.lower, columns):
+        noted += "_"
+    if others:
+        docs = docs.withColumn(noted, F.lit(None).cast("binary"))
+    for block in others:
+        docs = _note(docs, noted, _windows(block, length)).checkpoint()
+    return _cut(docs, noted if others else None, _windows(last, length), drop_above).select(*columns)
 
 
-def _cut(docs: DataFrame, windows: Windows, drop_above: float) -> DataFrame:
+def _windows(block: DataFrame, length: int) -> Windows:
+    return Windows([tuple(r) for r in block.collect()], length)
+
+
+def _find(batch: pa.RecordBatch, column: int, noted: int | None, windows: Windows) -> tuple[Words, np.ndarray]:
+    """The words of a batch, and which of them lie in a window of this block or of one before."""
+    words = _words(batch.column(column))
+    hit, _ = windows.find(words)
+    for t, bits in enumerate(batch.column(noted).to_pylist() if noted is not None else ()):
+        if bits:
+            a, b = words.first[t], words.first[t + 1]
+            hit[a:b] |= np.unpackbits(np.frombuffer(bits, np.uint8), count=b - a).astype(bool)
+    return words, hit
+
+
+def _note(docs: DataFrame, noted: str, windows: Windows) -> DataFrame:
+    known, column, place = docs.sparkSession.sparkContext.broadcast(windows), docs.columns.index("text"), docs.columns.index(noted)
+
+    def note(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words, hit = _find(batch, column, place, known.value)
+        found = [hit[a:b] for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
+        field = batch.schema.field(place)
+        bits = pa.array([np.packbits(h).tobytes() if h.any() else None for h in found], field.type)
+        return batch.set_column(place, field, bits)
+
+    return docs.mapInArrow(sliced(note, column), docs.schema)
+
+
+def _cut(docs: DataFrame, noted: str | None, windows: Windows, drop_above: float) -> DataFrame:
     known = docs.sparkSession.sparkContext.broadcast(windows)
-    column = docs.columns.index("text")
+    column, place = docs.columns.index("text"), docs.columns.index(noted) if noted else None
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = batch.column(column)
-        words = _words(texts)
-        hit, _ = known.value.find(words)
+        words, hit = _find(batch, column, place, known.value)
         n_hit = words.per_text(hit)
         if not n_hit.any():
             return batch

@@ -75,7 +75,8 @@ def _literal(words: Sequence[str]) -> Column:
 
 def find_licenses(docs: DataFrame, templates: Sequence[Template] = PHRASES + NOTICES) -> DataFrame:
     """One row for each block of each document and template that matches it, and one without a
-    match for every other block: ``doc_id``, ``n_words`` of the document, ``label``, ``phrase``,
+    match for every other block: ``row`` (a number for each row of ``docs``, so that repeated rows stay
+    apart), ``doc_id``, ``n_words`` of the document, ``label``, ``phrase``,
     ``contained`` (share of the template's words) and, for phrases, ``places`` (word positions at
     which it starts, each given in one block only).
 
@@ -102,12 +103,13 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] = PHRASES + NOT
             lambda s: F.struct(F.size(words).alias("n_words"), s.alias("start"), F.slice(words, s + 1, F.lit(length)).alias("block")),
         )
 
-    cut = docs.select("doc_id", F.explode(let(document_words(F.col("text")), blocks)).alias("b")).select("doc_id", "b.*")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    cut = rows.select("row", "doc_id", F.explode(let(document_words(F.col("text")), blocks)).alias("b")).select("row", "doc_id", "b.*")
     # The block's template words in global order.
     ranked = F.when(
         F.arrays_overlap("block", _literal(sorted({row[0] for row in index}))), F.array_intersect(_literal(order), F.col("block"))
     )
-    held = cut.select("doc_id", "n_words", "start", F.when(ranked.isNotNull(), F.col("block")).alias("block"), ranked.alias("held"))
+    held = cut.select("row", "doc_id", "n_words", "start", F.when(ranked.isNotNull(), F.col("block")).alias("block"), ranked.alias("held"))
     candidates = held.select("*", F.explode_outer("held").alias("word")).join(templates_by_word, "word", "left")
     place = F.array_position("held", F.col("word")).cast("int") - 1
     left = F.least(F.size("tokens") - F.col("at"), F.size("held") - place)
@@ -121,6 +123,7 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] = PHRASES + NOT
     places = F.when(matched & F.col("phrase"), F.transform(starts, lambda i: F.col("start") + i - 1))
     found = matched & (~F.col("phrase") | (F.size(places) > 0))
     return candidates.select(
+        "row",
         "doc_id",
         "n_words",
         F.when(found, F.col("label")).alias("label"),
@@ -131,12 +134,11 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] = PHRASES + NOT
 
 
 def license_summary(docs: DataFrame, templates: Sequence[Template] = PHRASES + NOTICES) -> DataFrame:
-    """One row for each ``doc_id``: ``n_words``, the phrases' places (``n_base`` of them, from
+    """One row for each row of ``docs``, repeated ones included: ``doc_id``, ``n_words``, the phrases' places (``n_base`` of them, from
     ``first_word`` to ``last_word``), ``base_labels`` and ``labels`` (sorted, joined by commas) and
-    ``score``, the largest share of a template that a block contains. Rows with the same ``doc_id``
-    are taken together, their words counted once where they are copies."""
+    ``score``, the largest share of a template that a block contains."""
     label = lambda which: F.array_join(F.array_sort(F.collect_set(which)), ",")
-    return find_licenses(docs, templates).groupBy("doc_id").agg(
+    return find_licenses(docs, templates).groupBy("row", "doc_id").agg(
         F.max("n_words").cast("long").alias("n_words"),
         F.coalesce(F.sum(F.size("places")), F.lit(0)).cast("long").alias("n_base"),
         F.min(F.array_min("places")).cast("long").alias("first_word"),
@@ -144,4 +146,4 @@ def license_summary(docs: DataFrame, templates: Sequence[Template] = PHRASES + N
         label(F.when(F.col("phrase"), F.col("label"))).alias("base_labels"),
         label(F.col("label")).alias("labels"),
         F.coalesce(F.max("contained"), F.lit(0.0)).alias("score"),
-    )
+    ).drop("row")

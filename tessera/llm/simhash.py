@@ -69,8 +69,11 @@ def _fingerprints(shingle: int):
                 hashes += [digest(text[i:j], SEED) for i, j in zip(starts, size[n - 1 :].tolist(), strict=True)]
             first.append(len(hashes))
         return pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").cast(pa.int64()), pa.array(majority(np.array(hashes, np.uint64), np.array(first)))],
-            ["doc_id", "fingerprint"],
+            [
+                batch.column("doc_id").cast(pa.int64()), batch.column("text_hash"),
+                pa.array(majority(np.array(hashes, np.uint64), np.array(first))),
+            ],
+            ["doc_id", "text_hash", "fingerprint"],
         )
 
     return work
@@ -90,10 +93,11 @@ def majority(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` of every document. ASCII capitals count as small letters;
+    """``doc_id``, ``text_hash`` and ``fingerprint`` of every document. ASCII capitals count as small letters;
     words are separated by ASCII white space. A text with fewer words than a shingle is one
     shingle; one without words has fingerprint zero."""
-    return docs.select("doc_id", "text").mapInArrow(sliced(_fingerprints(shingle)), "doc_id long, fingerprint long")
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    return texts.mapInArrow(sliced(_fingerprints(shingle)), "doc_id long, text_hash long, fingerprint long")
 
 
 def _keyed(batches):
@@ -152,6 +156,16 @@ def links(distinct: DataFrame) -> DataFrame:
     return pairs.unionByName(tied.where("a <> b")).distinct()
 
 
+def _classes(prints: DataFrame) -> DataFrame:
+    """For every value of ``fingerprint``, its ``component_id``: the smallest ``doc_id`` among all
+    fingerprints that can be reached from it; and ``root``, one of these fingerprints."""
+    distinct = prints.groupBy(F.col("fingerprint").alias("f")).agg(F.min("doc_id").alias("least")).checkpoint()
+    roots = connected_components(links(distinct.select("f"))).select(F.col("node").alias("f"), "root")
+    joined = distinct.join(roots, "f", "left").select("f", "least", F.coalesce("root", "f").alias("root"))
+    least = joined.groupBy("root").agg(F.min("least").alias("component_id"))
+    return joined.join(least, "root").select(F.col("f").alias("fingerprint"), "root", "component_id")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     """``doc_id``, ``fingerprint`` (a signed 64-bit integer) and ``component_id``, the smallest
     ``doc_id`` that can be reached over fingerprints at most three bits apart.
@@ -161,16 +175,20 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     ``doc_id`` is never a component's id unless no other is there.
     """
     prints = fingerprints(docs, shingle).checkpoint()
-    distinct = prints.groupBy(F.col("fingerprint").alias("f")).agg(F.min("doc_id").alias("least")).checkpoint()
-    roots = connected_components(links(distinct.select("f"))).select(F.col("node").alias("f"), "root")
-    joined = distinct.join(roots, "f", "left").select("f", "least", F.coalesce("root", "f").alias("root"))
-    least = joined.groupBy("root").agg(F.min("least").alias("component_id"))
-    classes = joined.join(least, "root").select(F.col("f").alias("fingerprint"), "component_id")
-    return prints.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(_classes(prints), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """``docs`` with the document of the smallest ``doc_id`` of each near-duplicate group, all columns
-    kept. Rows without a ``doc_id`` are dropped where their group has one."""
-    groups = near_duplicates(docs, shingle).where("doc_id <=> component_id")
-    return docs.join(groups.select("doc_id").distinct(), "doc_id", "left_semi")
+    """``docs`` with one document of each near-duplicate group, all columns kept: that of the smallest
+    ``doc_id``, where a row without ``doc_id`` comes last. Of equal rows one stays."""
+    prints = fingerprints(docs, shingle).checkpoint()
+    named = prints.join(_classes(prints).select("fingerprint", "root"), "fingerprint")
+    order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")
+    rows = named.groupBy("root", order.alias("o")).agg(F.count("*").alias("n"))
+    first = rows.groupBy("root").agg(F.min(F.struct("o", "n")).alias("s")).select("s.o.doc_id", "s.o.text_hash", "s.n").checkpoint()
+
+    def rows_of(some: DataFrame) -> DataFrame:
+        same = docs["doc_id"].eqNullSafe(some["doc_id"]) & (F.xxhash64(docs["text"]) == some["text_hash"])
+        return docs.join(some, same, "left_semi")
+
+    return rows_of(first.where("n = 1")).unionByName(rows_of(first.where("n > 1")).dropDuplicates(["doc_id", "text"]))

@@ -56,6 +56,15 @@ def test_fingerprints_and_groups(spark):
     assert {i: r.component_id for i, r in got.items()} == roots_of(prints, links)
 
 
+def test_one_of_each_group_stays(spark):
+    a, b, c, d = (prose(i, 200) for i in range(200, 204))
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, c), (4, c + " end"), (None, c), (None, d), (None, d)]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, fingerprint string")
+    kept = simhash.keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(1, a), (2, b), (3, c), (0, d)])
+
+
 @pytest.mark.parametrize("dense", [256, 2])
 def test_links_connect_what_all_pairs_connect(spark, monkeypatch, dense):
     monkeypatch.setattr(simhash, "DENSE_KEY", dense)

@@ -95,7 +95,9 @@ def test_benchmark_passages(spark, monkeypatch, block):
         assert set(r["items"]) == named
 
 
-def test_passages_are_cut_and_clean_documents_stay(spark):
+@pytest.mark.parametrize("block", [500_000, 20])
+def test_passages_are_cut_and_clean_documents_stay(spark, monkeypatch, block):
+    monkeypatch.setattr(benchmarks, "MAX_WINDOWS", block)
     items = spark.createDataFrame(ITEMS, "item_id string, text string")
     texts = benchmark_texts()
     docs = documents(spark, texts)
@@ -170,5 +172,6 @@ def test_extra_columns_and_repeated_rows(spark):
     docs = documents(spark, ["one two three mit license " * 3, "gnu general public license"])
     docs = docs.unionByName(docs).withColumns({c: F.lit(1) for c in ("n_words", "found", "spans", "label", "fingerprint")})
     assert repetition.repetition(docs).count() == 4
-    assert {r.n_words for r in licenses.license_summary(docs).collect()} == {15, 4}
+    found = sorted((r.n_words, r.n_base) for r in licenses.license_summary(docs).collect())
+    assert found == [(4, 1), (4, 1), (15, 3), (15, 3)]
     assert pii.redact(docs, pii.fit(docs)).columns == docs.columns
