@@ -34,3 +34,12 @@ def canonical_location(location: Column | str = "location") -> Column:
     """Unicode NFC, white space removed at both ends, then the default lower-case mapping."""
     col = F.col(location) if isinstance(location, str) else location
     return _canonical_location_udf()(col)
+
+
+def tidy_location(location: Column | str = "location") -> Column:
+    """Unicode NFC without white space at both ends; case stays."""
+
+    def nfc(values: pd.Series) -> pd.Series:
+        return values.map(lambda s: None if s is None else unicodedata.normalize("NFC", s))
+
+    return F.regexp_replace(F.pandas_udf(nfc, "string")(location), _EDGE_SPACE, "")

@@ -115,6 +115,40 @@ def stream_dedupe_readings(
     return emitted.groupBy(*LOG_COLUMNS).agg(F.min("received_at").alias("received_at"))
 
 
+# ----- stream_latest_vehicle_state ----------------------------------------------------------
+def stream_latest_vehicle_state(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """The latest reading of every vehicle, kept up to date while readings arrive late, repeated and
+    out of order. Between runs the table ``vehicle_state`` holds it.
+
+    A vehicle's greatest row by ``ts``, then ``received_at`` and the values, stays in the state store;
+    rows that a batch changed are appended, and the greatest of them is the current one.
+    """
+    wh = warehouse(spark, "stream_latest_vehicle_state", out_dir)
+    readings = _source(spark, data_dir, "vehicle_logs", source, max_files_per_trigger)
+    row = F.struct("ts", "received_at", "speed", "fuel_level", "engine_temp", "location")
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("vin").agg(F.max(row).alias("r")).select("vin", "r.*").select("vin", *(c for c in RAW_COLUMNS if c != "vin"))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        wh.append("state_changes", batch, tag=_tagged(batch_id))
+
+    known = readings.filter(F.col("vin").isNotNull() & F.col("ts").isNotNull())
+    _run(latest(known), wh, "vehicle_state", sink, mode="update", tables=[("state_changes", ())])
+    return wh.replace("vehicle_state", latest(wh.read_or_empty("state_changes", SCHEMAS["vehicle_logs"])))
+
+
+STREAM_LATEST_VEHICLE_STATE_SQL = """
+SELECT vin, ts, speed, fuel_level, location, engine_temp, received_at FROM vehicle_logs
+WHERE vin IS NOT NULL AND ts IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY vin ORDER BY ts DESC, received_at DESC, speed DESC NULLS LAST,
+  fuel_level DESC NULLS LAST, engine_temp DESC NULLS LAST, location DESC NULLS LAST) = 1
+"""
+
+
 # ----- stream_late_row_split ----------------------------------------------------------------
 def stream_late_row_split(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None,
