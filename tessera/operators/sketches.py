@@ -96,11 +96,12 @@ def split_oversized(counts: DataFrame, ranges: list[KeyRange], parts_cap: int =
     """Repeatedly split the range with the most rows at its median value until no range with
     at least two values holds more than ``ceil(C / parts_cap)`` rows, C the covered rows.
 
-    ``counts`` is ``(column, c)``. Each round reduces the per-value counts per range (one
-    small aggregate), picks the largest splittable range on the driver, and finds its median
-    value with a distributed running total over that range's values only.
+    ``counts`` is ``(column, c)``. One running total over all values is written first. Each round
+    then picks the largest splittable range from one small aggregate, and its median value is a
+    filter on that total: nothing is sorted again.
     """
     spark = counts.sparkSession
+    ordered = running_totals(counts, column, ["c"]).checkpoint()
     current = [SizedRange(r.name, r.low, r.high) for r in ranges]
 
     def labelled(rs: list[SizedRange]) -> DataFrame:
@@ -108,23 +109,25 @@ def split_oversized(counts: DataFrame, ranges: list[KeyRange], parts_cap: int =
         for r in rs:
             cond = F.col(column).between(F.lit(r.low), F.lit(r.high))
             expr = F.when(cond, F.lit(r.name)) if expr is None else expr.when(cond, F.lit(r.name))
-        return counts.withColumn("fragment", expr if expr is not None else F.lit(None).cast("string")).filter(
+        return ordered.withColumn("fragment", expr if expr is not None else F.lit(None).cast("string")).filter(
             F.col("fragment").isNotNull()
         )
 
     covered = labelled(current).agg(F.coalesce(F.sum("c"), F.lit(0)).alias("t")).first()["t"]
     cap = -(-int(covered) // parts_cap)
     while True:
-        sizes = labelled(current).groupBy("fragment").agg(F.sum("c").alias("n"), F.count(F.lit(1)).alias("k")).collect()
-        candidates = [(int(s["n"]), s["fragment"]) for s in sizes if s["n"] > cap and s["k"] >= 2]
+        sizes = labelled(current).groupBy("fragment").agg(
+            F.sum("c").alias("n"), F.count(F.lit(1)).alias("k"), F.min("c_before").alias("before"), F.max(column).alias("last")
+        ).collect()
+        candidates = [s for s in sizes if s["n"] > cap and s["k"] >= 2]
         if not candidates:
             break
-        rows, name = min(candidates, key=lambda x: (-x[0], x[1]))
+        largest = min(candidates, key=lambda s: (-s["n"], s["fragment"]))
+        name, last = largest["fragment"], largest["last"]
         target = next(r for r in current if r.name == name)
-        inside = labelled(current).filter(F.col("fragment") == name).select(column, "c")
-        ordered = running_totals(inside, column, ["c"])
-        reached = ordered.filter((F.col("c_before") + F.col("c")) * 2 >= rows).agg(F.min(column).alias("v")).first()["v"]
-        last = inside.agg(F.max(column).alias("v")).first()["v"]
+        inside = ordered.filter(F.col(column).between(target.low, target.high))
+        half = (F.col("c_before") - largest["before"] + F.col("c")) * 2 >= largest["n"]
+        reached = inside.filter(half).agg(F.min(column).alias("v")).first()["v"]
         if reached == last:
             reached = inside.filter(F.col(column) < last).agg(F.max(column).alias("v")).first()["v"]
         upper = inside.filter(F.col(column) > reached).agg(F.min(column).alias("v")).first()["v"]

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tessera.operators import fragments as fr
 from tessera.operators.conform import validated_logs
 from tessera.plans.common import STORE_TABLES, VALIDATED_SQL, load_layout, load_logs, load_stores, warehouse
+from tessera.session import checkpoint_root
 from tessera.sources.tables import LOG_COLUMNS, SCHEMAS, Warehouse, read_table
-from tessera.sources.uploads import FIELDS, accepted_readings, by_line_id, parse_upload_lines, rejected_lines
+from tessera.sources.uploads import FIELDS, accepted_of, accepted_readings, by_line_id, checked_lines, parse_upload_lines, rejected_of
 
 LOG_TABLE = "vehicle_logs"
 
@@ -21,10 +22,11 @@ def ingest(lines: DataFrame, wh: Warehouse, tag: str | None = None) -> DataFrame
     ``line_id`` the log table does not hold yet; returns the accepted readings of ``lines``.
 
     The log table keeps ``line_id`` beside the reading, so a rerun over the same lines finds
-    every id present and appends nothing.
+    every id present and appends nothing. Lines are parsed once for both tables.
     """
-    accepted = accepted_readings(lines)
-    rejected = rejected_lines(lines)
+    checkpoint_root(wh.spark)
+    checked = checked_lines(lines).checkpoint()
+    accepted, rejected = accepted_of(checked), rejected_of(checked)
     if wh.exists("quarantined_lines"):
         rejected = rejected.join(wh.read("quarantined_lines").select("line_id"), "line_id", "left_anti")
     wh.append("quarantined_lines", rejected)
@@ -91,8 +93,7 @@ SELECT * FROM accepted
 # ----- upload_reject_reasons ----------------------------------------------------------------
 def upload_reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected upload lines per first failing rule, with the uploads they came from."""
-    lines = by_line_id(read_table(spark, data_dir, "upload_lines"))
-    parsed = parse_upload_lines(lines).filter(F.col("status") == "rejected")
+    parsed = parse_upload_lines(read_table(spark, data_dir, "upload_lines")).filter(F.col("status") == "rejected")
     return parsed.groupBy("reason").agg(
         F.count_distinct("line_id").cast("bigint").alias("lines"),
         F.count_distinct("upload_id").cast("bigint").alias("uploads"),

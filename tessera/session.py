@@ -8,9 +8,12 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tessera") -> SparkSession:
-    """Build a session with the settings the jobs assume: UTC, ANSI, AQE on, UI off."""
+    """Build a session with the settings the jobs assume: UTC, ANSI, AQE on, UI off, and state of
+    streams in RocksDB, which keeps it on disk."""
     return (
         SparkSession.builder.master(master)
         .appName(app)
@@ -19,6 +22,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
