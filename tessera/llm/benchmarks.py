@@ -21,7 +21,7 @@ WINDOW = 10
 #: Windows sent to the tasks at a time (some 100 MB); a larger benchmark is matched in blocks of items.
 MAX_WINDOWS = 500_000
 
-HITS = "doc_id long, n_words long, spans array<struct<first:long,last:long>>, items array<string>"
+HITS = "doc_id long, text_hash long, n_words long, spans array<struct<first:long,last:long>>, items array<string>"
 
 
 class Windows:
@@ -76,7 +76,7 @@ def _phrase(words: Words, i: int, size: int) -> bytes:
     return b" ".join(words.data[a:b].tobytes() for a, b in zip(words.starts[i : i + size], words.ends[i : i + size], strict=True))
 
 
-def _blocks(benchmark: DataFrame, length: int) -> list[DataFrame]:
+def _blocks(benchmark: DataFrame) -> list[DataFrame]:
     """The benchmark in blocks of whole items, each of about ``MAX_WINDOWS`` windows or fewer."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("item_id IS NOT NULL")
     size = items.agg(F.sum(F.length("text")).alias("n")).first().n or 0
@@ -90,18 +90,19 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, length: int = WINDOW) -
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and ``text``; other
     columns are ignored. A null or empty text has no words, an item without words or id matches
-    nothing. While the benchmark fits one block a row gives one row; with several blocks, rows
-    with the same ``doc_id`` are taken as copies and give one.
+    nothing. A row gives one row, repeated rows included.
     """
-    parts = [_scan(docs, _windows(block, length)) for block in _blocks(benchmark, length)]
+    parts = [_scan(docs, _windows(block, length)) for block in _blocks(benchmark)]
     if len(parts) == 1:
-        return parts[0]
-    merged = reduce(DataFrame.unionByName, parts).groupBy("doc_id")
-    return merged.agg(
+        return parts[0].drop("text_hash")
+    # Each row is there once for every block. Equal rows have equal finds, so sets keep them small.
+    merged = reduce(DataFrame.unionByName, parts).groupBy("doc_id", "text_hash").agg(
         F.max("n_words").alias("n_words"),
-        _joined(F.array_sort(F.flatten(F.collect_list("spans")))).alias("spans"),
-        F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
+        _joined(F.array_sort(F.flatten(F.collect_set("spans")))).alias("spans"),
+        F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"),
+        (F.count("*") / len(parts)).cast("int").alias("copies"),
     )
+    return merged.select("doc_id", "n_words", "spans", "items", F.explode(F.sequence(F.lit(1), "copies"))).drop("col")
 
 
 def _joined(spans):
@@ -126,6 +127,7 @@ def _scan(docs: DataFrame, windows: Windows) -> DataFrame:
         return pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id").cast(pa.int64()),
+                batch.column("text_hash"),
                 pa.array(words.counts),
                 pa.array(
                     [[{"first": a, "last": b} for a, b in s] for s in spans],
@@ -133,10 +135,11 @@ def _scan(docs: DataFrame, windows: Windows) -> DataFrame:
                 ),
                 pa.array([sorted(x) for x in items], pa.list_(pa.string())),
             ],
-            ["doc_id", "n_words", "spans", "items"],
+            ["doc_id", "text_hash", "n_words", "spans", "items"],
         )
 
-    return docs.select("doc_id", "text").mapInArrow(sliced(scan), HITS)
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    return texts.mapInArrow(sliced(scan), HITS)
 
 
 def _runs(hit: np.ndarray) -> list[tuple[int, int]]:
@@ -155,7 +158,7 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, length: int = WINDOW,
     texts are kept. With several blocks of items, the words found are noted beside each document
     until the last block is through, and then cut at once.
     """
-    *others, last = _blocks(benchmark, length)
+    *others, last = _blocks(benchmark)
     columns, noted = docs.columns, "words_found"
     while noted in map(str.lower, columns):
         noted += "_"

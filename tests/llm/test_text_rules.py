@@ -95,6 +95,16 @@ def test_benchmark_passages(spark, monkeypatch, block):
         assert set(r["items"]) == named
 
 
+@pytest.mark.parametrize("block", [500_000, 20])
+def test_rows_with_the_same_id_stay_apart(spark, monkeypatch, block):
+    monkeypatch.setattr(benchmarks, "MAX_WINDOWS", block)
+    items = spark.createDataFrame(ITEMS, "item_id string, text string")
+    rows = [(1, prose(51, 10)), (1, prose(51, 10)), (1, "clean"), (None, None), (None, None), (None, prose(50, 30))]
+    found = benchmarks.find_passages(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    got = sorted((r.doc_id or 0, r.n_words, ",".join(sorted(r["items"]))) for r in found)
+    assert got == [(0, 0, ""), (0, 0, ""), (0, 30, "q1,q4"), (1, 1, ""), (1, 10, "q2"), (1, 10, "q2")]
+
+
 @pytest.mark.parametrize("block", [500_000, 20])
 def test_passages_are_cut_and_clean_documents_stay(spark, monkeypatch, block):
     monkeypatch.setattr(benchmarks, "MAX_WINDOWS", block)
