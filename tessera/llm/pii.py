@@ -10,6 +10,7 @@ that touches texts is a Spark SQL expression, the trees included.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,14 +39,16 @@ CONTEXT = 24
 CONTEXT_WORDS = r"(?i)token|secret|passw|api|key|phone|tel|call|fax|mobile|card|visa|account|mail|contact"
 
 FEATURES = ("kind", "length", "digits", "letters", "signs", "announced", "after_letter")
-SAMPLE = 4_000  # candidates that the trees are fitted on, at most
-PRECISION = 0.95  # wanted of the spans that only the trees select
+SAMPLE = 1_000  # candidates of each kind that pass, and as many that fail, that the trees are fitted on at most
+PRECISION = 0.95  # share of the candidates of a kind from its threshold up that pass, at least
 
 
 @dataclass(frozen=True)
 class Model:
+    """``thresholds`` has the lowest accepted score for each of ``KINDS``."""
+
     trees: boosting.Trees
-    threshold: float
+    thresholds: tuple[float, ...]
 
 
 def _digits(value: Column) -> Column:
@@ -112,28 +115,35 @@ def candidates(text: Column) -> Column:
 
 
 def fit(docs: DataFrame) -> Model:
-    """Learn from a sample of the candidates of all texts of ``docs``."""
+    """Learn from the candidates of all texts of ``docs``: the trees from a bounded sample, in which a
+    rare kind counts as much as a common one, and the threshold of each kind from all of them."""
     spans = docs.select(F.xxhash64("text").alias("source"), F.explode(candidates(F.col("text"))).alias("c"))
-    spans = spans.select(F.xxhash64("source", "c.first", "c.rank").alias("id"), "c.passes", *(f"c.{name}" for name in FEATURES))
-    rows = sorted(hashed_sample(spans, SAMPLE, "id").select("id", "passes", *FEATURES).collect())
-    table = np.array([list(map(float, r[1:])) for r in rows]).reshape(-1, 1 + len(FEATURES))
-    held = np.arange(len(table)) % 4 == 0
-    x, y = table[:, 1:], table[:, 0]
-    trees = boosting.fit(x[~held], y[~held], trees=20, depth=3)
-    return Model(trees, _calibrated(trees.predict(x[held]), y[held]))
-
-
-def _calibrated(score: np.ndarray, passes: np.ndarray) -> float:
-    """The lowest score from which at least ``PRECISION`` of the candidates pass, 0.5 at least."""
-    for limit in np.unique(score):
-        if limit >= 0.5 and passes[score >= limit].mean() >= PRECISION:
-            return float(limit)
-    return 1.0
-
-
-def _score(model: Model, span: Column) -> Column:
-    """The trees' probability as a SQL expression over the features of ``span``."""
-    trees = model.trees
+    rows = spans.select(F.xxhash64("source", "c.first", "c.rank").alias("id"), "c.passes", *(f"c.{name}" for name in FEATURES))
+    groups = defaultdict(list)
+    for r in sorted(hashed_sample(rows, SAMPLE, "id", "kind", "passes").select("id", "passes", *FEATURES).collect()):
+        groups[r.kind, r.passes].append([float(x) for x in r[1:]])
+    # Small groups are repeated up to the size of the others.
+    table = np.array([group[i % len(group)] for _, group in sorted(groups.items()) for i in range(SAMPLE)]).reshape(-1, 1 + len(FEATURES))
+    trees = boosting.fit(table[:, 1:], table[:, 0], trees=20, depth=3)
+    scored = spans.select("c.rank", "c.passes", _score(trees, F.col("c")).alias("score")).where("score >= 0")
+    counts = scored.groupBy("rank", "score").agg(F.count("*").alias("n"), F.count_if("passes").alias("good")).collect()
+    return Model(trees, tuple(_threshold([(r.score, r.n, r.good) for r in counts if r["rank"] == k]) for k in range(len(KINDS))))
+
+
+def _threshold(counts: list[tuple[int, int, int]]) -> float:
+    """The lowest score from which at least ``PRECISION`` of the candidates pass, given how many
+    candidates have each score and how many of those pass; infinite if there is none."""
+    lowest, total, passing = math.inf, 0, 0
+    for score, n, good in sorted(counts, reverse=True):
+        total, passing = total + n, passing + good
+        if passing >= PRECISION * total:
+            lowest = score
+    return lowest
+
+
+def _score(trees: boosting.Trees, span: Column) -> Column:
+    """The trees' log odds in whole hundredths, as a SQL expression over the features of ``span``; from
+    0 up it is more like those that pass."""
     inner = trees.feature.shape[1]
 
     def node(tree: int, i: int) -> Column:
@@ -148,16 +158,18 @@ def _score(model: Model, span: Column) -> Column:
     odds = F.lit(trees.base)
     for tree in range(len(trees.feature)):
         odds = odds + node(tree, 0)
-    return 1 / (1 + F.exp(-odds))
+    return F.floor(odds * 100)
 
 
 def personal_spans(text: Column, model: Model) -> Column:
     """The spans of a text that hold personal data, in order: ``first``, ``rank``, ``end`` and ``base``
     (accepted by a check of the first four kinds; the others come from the trees)."""
 
+    limits = F.array(*map(F.lit, map(float, model.thresholds)))
+
     def choose(span: Column) -> Column:
         base = span["passes"] & (span["rank"] < len(BASE_KINDS))
-        return base | (_score(model, span) >= model.threshold)
+        return base | (_score(model.trees, span) >= limits[span["rank"]])
 
     def brief(span: Column) -> Column:
         base = span["passes"] & (span["rank"] < len(BASE_KINDS))

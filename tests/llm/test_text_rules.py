@@ -168,6 +168,18 @@ def test_trees_add_keys_and_national_numbers(spark):
     assert kinds == [["secret", "number", "phone"]] * 200 + [[]] * 200
 
 
+def test_many_plain_numbers_do_not_hide_keys_and_national_numbers(spark):
+    # Made up: random keys and numbers that belong to nobody.
+    rng = random.Random(9)
+    key = lambda: "".join(rng.choice("0123456789") + rng.choice("abcdef") for _ in range(20))
+    texts = [f'{prose(i, 30)} token = "{key()}" call (212) 555-{rng.randrange(1000, 9999)} {prose(i + 500, 9)}' for i in range(20)]
+    plain = [", ".join(str(rng.randrange(10, 10**6)) for _ in range(1000)) for _ in range(100)]
+    docs = documents(spark, texts + plain)
+    got = by_id(pii.find_personal_data(docs, pii.fit(docs)))
+    kinds = [[pii.KINDS[s["rank"]] for s in got[i].found] for i in range(120)]
+    assert kinds == [["secret", "number"]] * 20 + [[]] * 100
+
+
 def test_no_rows(spark):
     none = documents(spark).limit(0)
     items = spark.createDataFrame(ITEMS, "item_id string, text string")
