@@ -28,7 +28,7 @@ class Windows:
     """The windows of one block of benchmark items: sorted hashes for the search, and the items of
     each window by its words for the check."""
 
-    def __init__(self, rows: list[tuple[str, str | None]], length: int = WINDOW):
+    def __init__(self, rows: list[tuple[str | None, str | None]], length: int = WINDOW):
         self.items: dict[bytes, set[str]] = defaultdict(set)
         hashes: dict[int, list[np.ndarray]] = defaultdict(list)
         if rows:
@@ -41,7 +41,7 @@ class Windows:
                 at, found = run_hashes(h[a:b], np.array([0, b - a]), size)
                 hashes[size].append(found)
                 for i in at + a:
-                    self.items[_phrase(words, i, size)].add(item)
+                    self.items[_phrase(words, i, size)].update([] if item is None else [item])
         self.hashes = {size: np.unique(np.concatenate(found)) for size, found in hashes.items()}
 
     def find(self, words: Words) -> tuple[np.ndarray, list[set[str]]]:
@@ -59,7 +59,7 @@ class Windows:
             place = np.minimum(np.searchsorted(known, found[maybe]), len(known) - 1)
             starts = []
             for i in at[maybe[known[place] == found[maybe]]]:
-                if named := self.items.get(_phrase(words, i, size)):
+                if (named := self.items.get(_phrase(words, i, size))) is not None:
                     starts.append(i)
                     items[text_of[i]] |= named
             if starts:
@@ -78,7 +78,7 @@ def _phrase(words: Words, i: int, size: int) -> bytes:
 
 def _blocks(benchmark: DataFrame) -> list[DataFrame]:
     """The benchmark in blocks of whole items, each of about ``MAX_WINDOWS`` windows or fewer."""
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("item_id IS NOT NULL")
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text")
     size = items.agg(F.sum(F.length("text")).alias("n")).first().n or 0
     n_blocks = 1 + size // (4 * MAX_WINDOWS)
     return [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == k) for k in range(n_blocks)]
@@ -89,8 +89,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, length: int = WINDOW) -
     benchmark window, and the ids of the items whose windows it holds.
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and ``text``; other
-    columns are ignored. A null or empty text has no words, an item without words or id matches
-    nothing. A row gives one row, repeated rows included.
+    columns are ignored. A null or empty text has no words, an item without words matches
+    nothing, one without id is found but not named. A row gives one row, repeated rows included.
     """
     parts = [_scan(docs, _windows(block, length)) for block in _blocks(benchmark)]
     if len(parts) == 1:

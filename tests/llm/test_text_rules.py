@@ -80,13 +80,14 @@ def test_benchmark_passages(spark, monkeypatch, block):
     windows: dict[tuple, set] = {}
     for item, text in ITEMS:
         words = WORD.findall(lowered(text))
-        for k in range(max(1, len(words) - 9)) if words and item else ():
-            windows.setdefault(tuple(words[k : k + 10]), set()).add(item)
+        for k in range(max(1, len(words) - 9)) if words else ():
+            windows.setdefault(tuple(words[k : k + 10]), set()).update({item} - {None})
     for i, text in enumerate(texts):
         words, hit, named = WORD.findall(lowered(text)), set(), set()
         for k in range(len(words)):
             for size in {len(w) for w in windows}:
-                if found := windows.get(tuple(words[k : k + size])) if k + size <= len(words) else None:
+                found = windows.get(tuple(words[k : k + size])) if k + size <= len(words) else None
+                if found is not None:
                     hit |= set(range(k, k + size))
                     named |= found
         r = got[i]
@@ -117,7 +118,7 @@ def test_passages_are_cut_and_clean_documents_stay(spark, monkeypatch, block):
     assert got[0].text == prose(60, 40) + "  " + prose(61, 40)
     assert not {2, 3, 5} & set(got)
     for i in [1, 4, *range(6, len(texts))]:
-        assert got[i].text == texts[i]
+        assert got[i].text == (texts[i] and texts[i].replace("x@y", ""))  # the item without id
 
 
 def expected_spans(text: str | None) -> list[tuple[int, int, int]]:
