@@ -77,8 +77,9 @@ def _phrase(words: Words, i: int, size: int) -> bytes:
 
 
 def _blocks(benchmark: DataFrame) -> list[DataFrame]:
-    """The benchmark in blocks of whole items, each of about ``MAX_WINDOWS`` windows or fewer."""
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text")
+    """The benchmark without repeated rows, in blocks of whole items, each of about ``MAX_WINDOWS``
+    windows or fewer."""
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").distinct()
     size = items.agg(F.sum(F.length("text")).alias("n")).first().n or 0
     n_blocks = 1 + size // (4 * MAX_WINDOWS)
     return [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == k) for k in range(n_blocks)]

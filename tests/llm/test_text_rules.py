@@ -106,6 +106,12 @@ def test_rows_with_the_same_id_stay_apart(spark, monkeypatch, block):
     assert got == [(0, 0, ""), (0, 0, ""), (0, 30, "q1,q4"), (1, 1, ""), (1, 10, "q2"), (1, 10, "q2")]
 
 
+def test_repeated_items_take_no_room(spark, monkeypatch):
+    monkeypatch.setattr(benchmarks, "MAX_WINDOWS", 200)
+    items = spark.createDataFrame(ITEMS * 50, "item_id string, text string")
+    assert sorted(map(str, (tuple(r) for b in benchmarks._blocks(items) for r in b.collect()))) == sorted(map(str, ITEMS))
+
+
 @pytest.mark.parametrize("block", [500_000, 20])
 def test_passages_are_cut_and_clean_documents_stay(spark, monkeypatch, block):
     monkeypatch.setattr(benchmarks, "MAX_WINDOWS", block)
