@@ -1,5 +1,6 @@
 """Language identification by cross-parsing: a text is cut into the longest phrases that occur in
-sample text of a language, and the language that needs the fewest phrases wins.
+sample text of a language, and the language in which they take the fewest bits wins: a phrase is a
+place in the sample or a byte that the sample lacks, so it costs less where the sample is short.
 
 The phrases of a sample are the paths of its suffix automaton. Texts are parsed in pieces of
 ``PIECE`` letters, all pieces of a slice and all languages side by side, one letter at a step.
@@ -17,10 +18,13 @@ from pyspark.sql import functions as F
 from tessera.llm.columns import hashed_sample
 from tessera.llm.texts import LOWER, byte_buffer, sliced
 
-#: Letters of sample text for each language, from at most SAMPLE_TEXTS of its labelled texts. The
-#: model is fitted on these only; its size does not depend on the corpus.
+#: Letters of sample text for each language, from passages of at most PASSAGE characters of SAMPLE_TEXTS
+#: of its labelled texts, and of as many short ones (up to SHORT characters) where those do not fill it.
+#: The model is fitted on these only; its size does not depend on the corpus.
 SAMPLE_LETTERS = 16_000
 SAMPLE_TEXTS = 64
+PASSAGE = 1_000
+SHORT = 40
 PIECE = 256
 UNKNOWN = "und"
 
@@ -80,15 +84,14 @@ class Languages:
 
     def __init__(self, samples: dict[str, bytes]):
         self.names = sorted(samples)
-        shortest = min(map(len, samples.values()), default=0)  # equal samples make phrase counts comparable
-        known = sorted({b for s in samples.values() for b in s[:shortest]})
+        known = sorted({b for s in samples.values() for b in s})
         self.letter = np.full(256, len(known), np.int32)
         self.letter[known] = np.arange(len(known))
         self.width = len(known) + 1
-        self.bits = math.log2(max(shortest, 2))
+        self.bits = np.array([math.log2(len(samples[name]) + 256) for name in self.names])
         tables, roots, offset = [], [], 0
         for name in self.names:
-            steps = suffix_automaton(samples[name][:shortest])
+            steps = suffix_automaton(samples[name])
             table = np.full((len(steps), self.width), -1, np.int32)
             for state, out in enumerate(steps):
                 for byte, to in out.items():
@@ -135,7 +138,7 @@ class Languages:
         if not self.names:
             return names, score
         text, bounds = letters(data, bounds)
-        need = self.phrases(text, bounds)
+        need = self.phrases(text, bounds) * self.bits
         best = need.argmin(axis=1)
         if len(self.names) > 1:
             two = np.partition(need, 1, axis=1)
@@ -150,25 +153,25 @@ class Languages:
 
 
 def fit(labelled: DataFrame) -> Languages:
-    """Learn the languages of ``labelled`` (``text``, ``lang``) from a bounded sample of each. Rows
-    without language, or with hardly any text, are left out."""
-    text = F.substring("text", 1, 4 * SAMPLE_LETTERS // SAMPLE_TEXTS)
-    known = labelled.where("lang IS NOT NULL AND length(text) > 40").select("lang", text.alias("text"))
-    rows = hashed_sample(known, SAMPLE_TEXTS, "text", "lang").collect()
+    """Learn the languages of ``labelled`` (``text``, ``lang``) from a bounded sample of each, with
+    passages from anywhere in its texts. Rows without language or letters are left out."""
+    text = F.col("text")
+    known = labelled.select("lang", F.regexp_replace("text", r"[\x00-@\[-`{-\x7f]+", " ").alias("text")).where("lang IS NOT NULL AND trim(text) != ''")
+    start = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - PASSAGE, F.lit(0)) + 1).cast("int") + 1
+    passages = known.select("lang", (F.length(text) <= SHORT).alias("short"), F.substring(text, start, F.lit(PASSAGE)).alias("text"))
+    rows = hashed_sample(passages, SAMPLE_TEXTS, "text", "lang", "short").collect()
     samples: dict[str, bytes] = {}
     for lang in {r.lang for r in rows}:
-        texts = [r.text for r in sorted((r for r in rows if r.lang == lang), key=lambda r: r.h)]
+        texts = [r.text for r in sorted((r for r in rows if r.lang == lang), key=lambda r: (r.short, r.h))]
         flat, _ = letters(*byte_buffer(pa.array(texts, pa.large_string())))
         samples[lang] = flat[:SAMPLE_LETTERS].tobytes()
-    longest = max(map(len, samples.values()), default=0)
-    # A language with very little text would shorten the samples of all others.
-    return Languages({k: v for k, v in samples.items() if len(v) >= min(1000, longest)})
+    return Languages(samples)
 
 
 def identify(docs: DataFrame, languages: Languages) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` for every row of ``docs`` (``doc_id``, ``text``;
     other columns are ignored), repeated rows included. A text that is null or has no letter is
-    ``und`` with score 0; of languages that need equally few phrases the first by name wins."""
+    ``und`` with score 0; of languages that need equally few bits the first by name wins."""
     model = docs.sparkSession.sparkContext.broadcast(languages)
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -160,6 +160,19 @@ def test_languages_on_held_out_texts(spark, small_dir):
     assert {r.lang_pred for r in languages.identify(documents(spark), empty).collect()} == {"und"}
 
 
+def test_rare_languages_are_told_apart(spark):
+    # Made up: words of three invented languages, the third known from a few short texts only.
+    syllables = {"aa": ["ta", "ri", "mo", "len"], "bb": ["sku", "vey", "dho", "ix"], "cc": ["ngo", "pwa", "uke", "zi"]}
+    rng = random.Random(4)
+    words = lambda lang, n: " ".join("".join(rng.choices(syllables[lang], k=rng.randint(1, 4))) for _ in range(n))
+    known = [(lang, "12, " * 400 + words(lang, 300)) for lang in ("aa", "bb") for _ in range(70)] + [("cc", words("cc", 9)[:38]) for _ in range(8)]
+    model = languages.fit(spark.createDataFrame(known, "lang string, text string"))
+    assert [len(model.names), min(model.bits[:2]) > 13.9] == [3, True]
+    want = [lang for lang in syllables for _ in range(20)]
+    got = by_id(languages.identify(documents(spark, [words(lang, 60) for lang in want]), model))
+    assert [got[i].lang_pred for i in range(60)] == want
+
+
 def test_phrases_are_the_longest_matches():
     rng = random.Random(3)
     sample = bytes(rng.choices(b"abc ", k=300))
