@@ -23,7 +23,7 @@ WITH_SPACE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(
 WITHOUT_SPACE = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 
 
-def _byte_characters() -> dict[int, str]:
+def byte_characters() -> dict[int, str]:
     """The character that stands for each byte: its Latin-1 one if that is printable, else the next
     free one from U+0100."""
     shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -40,7 +40,7 @@ class WordEncoder:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._cut = regex.compile(words).findall
         self._model = self.tokenizer.model
-        self._characters = _byte_characters()
+        self._characters = byte_characters()
         self._known: dict[str, bytes] = {}
 
     def ids(self, text: str) -> bytes:

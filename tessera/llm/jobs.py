@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import benchmarks, languages, licenses, packing, pii, quality, repetition, simhash, tokens, url_filter
+from tessera.llm import alignment, benchmarks, languages, licenses, packing, pii, quality, repetition, simhash, tokens, url_filter
+from tessera.session import run_folder
 from tessera.sources.tables import read_table
 
 LANGUAGE_FOLDS, LANGUAGE_HELD_OUT = 5, 0
@@ -90,3 +91,17 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *(count(rank).alias(f"n_{kind}") for rank, kind in enumerate(pii.BASE_KINDS)),
         F.sha2(pii.span_list(base), 256).alias("base_sha256"), pii.span_list(F.col("found")).alias("spans"),
     )
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in each document, and how usual its matches are."""
+    paths = map(tokens.tokenizer_path, ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = alignment.align(read_table(spark, data_dir, "documents"), *paths)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    folder = run_folder(spark, "token_alignment")
+    aligned.withColumn("groups_sha256", digest).drop("groups").write.option("compression", "zstd").parquet(folder)
+    stored = spark.read.parquet(folder)
+    counted = stored.drop("pairs", "times").join(alignment.link_counts(stored), "row", "left").fillna(0, ["n_best", "count_sum"])
+    return counted.select(
+        "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256"
+    )
