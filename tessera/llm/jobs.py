@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import alignment, benchmarks, languages, licenses, packing, pii, quality, repetition, simhash, tokens, url_filter
+from tessera.llm import alignment, benchmarks, languages, licenses, packing, pii, quality, repetition, setjoin, simhash, tokens, url_filter
 from tessera.session import run_folder
 from tessera.sources.tables import read_table
 
@@ -105,3 +105,8 @@ def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select(
         "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256"
     )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of documents that each document shares most of its word shingles with."""
+    return setjoin.similar_documents(read_table(spark, data_dir, "documents"))

@@ -88,7 +88,7 @@ def find_words(data: np.ndarray, bounds: np.ndarray, is_word: np.ndarray) -> Wor
     return Words(data, starts, ends, np.searchsorted(starts, bounds))
 
 
-def _mixed(h: np.ndarray) -> np.ndarray:
+def mixed(h: np.ndarray) -> np.ndarray:
     h = (h ^ (h >> np.uint64(32))) * _MIX
     return h ^ (h >> np.uint64(29))
 
@@ -98,10 +98,10 @@ def word_hashes(words: Words) -> np.ndarray:
     size = words.ends - words.starts
     padded = np.concatenate([words.data, np.zeros(8, np.uint8)])
     eight = np.ndarray((len(padded) - 7,), "<u8", padded, strides=(1,))
-    h = _mixed(size.astype(np.uint64) ^ _mixed(eight[words.starts] & _MASKS[np.minimum(size, 8)]))
+    h = mixed(size.astype(np.uint64) ^ mixed(eight[words.starts] & _MASKS[np.minimum(size, 8)]))
     at, more = 8, np.flatnonzero((size > 8) & (size <= LONG_WORD))
     while len(more):
-        h[more] = _mixed(h[more] * _STEP ^ (eight[words.starts[more] + at] & _MASKS[np.minimum(size[more] - at, 8)]))
+        h[more] = mixed(h[more] * _STEP ^ (eight[words.starts[more] + at] & _MASKS[np.minimum(size[more] - at, 8)]))
         at += 8
         more = more[size[more] > at]
     for i in np.flatnonzero(size > LONG_WORD):
@@ -122,7 +122,7 @@ def run_hashes(hashes: np.ndarray, first: np.ndarray, length: int) -> tuple[np.n
     crossing = (first[1:-1, None] - np.arange(1, length)[None, :]).ravel()
     whole[crossing[(crossing >= 0) & (crossing < n)]] = False
     at = np.flatnonzero(whole)
-    return at, _mixed(h[at])
+    return at, mixed(h[at])
 
 
 def covered(n_words: int, starts: np.ndarray, length: int | np.ndarray) -> np.ndarray:
@@ -134,7 +134,7 @@ def covered(n_words: int, starts: np.ndarray, length: int | np.ndarray) -> np.nd
 def repeated_runs(words: Words, hashes: np.ndarray, length: int) -> np.ndarray:
     """Which words lie in a run of ``length`` words that its text has twice or more."""
     at, h = run_hashes(hashes, words.first, length)
-    keys = _mixed(h + words.text_of()[at].astype(np.uint64) * _MIX) if len(at) else h
+    keys = mixed(h + words.text_of()[at].astype(np.uint64) * _MIX) if len(at) else h
     ordered = np.sort(keys)
     twice = ordered[1:][ordered[1:] == ordered[:-1]]
     if not len(twice):
