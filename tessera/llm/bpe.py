@@ -13,7 +13,8 @@ import struct
 import regex
 from tokenizers import Tokenizer
 
-#: Words remembered (some 50 MB); beyond it, the memory starts anew.
+#: Words remembered (some 50 MB). When half as many are new, those not met since the last time go, so
+#: common words stay.
 REMEMBERED = 250_000
 ID_BYTES = 4
 
@@ -42,6 +43,7 @@ class WordEncoder:
         self._model = self.tokenizer.model
         self._characters = byte_characters()
         self._known: dict[str, bytes] = {}
+        self._earlier: dict[str, bytes] = {}
 
     def ids(self, text: str) -> bytes:
         """The ids of a short text without special tokens, as little-endian 32-bit integers."""
@@ -49,10 +51,13 @@ class WordEncoder:
         for word in self._cut(text):
             ids = self._known.get(word)
             if ids is None:
-                if len(self._known) >= REMEMBERED:
-                    self._known.clear()
-                shown = word.encode().decode("latin-1").translate(self._characters)
-                ids = self._known[word] = packed([token.id for token in self._model.tokenize(shown)])
+                if len(self._known) >= REMEMBERED // 2:
+                    self._known, self._earlier = {}, self._known
+                ids = self._earlier.get(word)
+                if ids is None:
+                    shown = word.encode().decode("latin-1").translate(self._characters)
+                    ids = packed([token.id for token in self._model.tokenize(shown)])
+                self._known[word] = ids
             out.append(ids)
         return out[0] if len(out) == 1 else b"".join(out)
 

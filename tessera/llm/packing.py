@@ -45,13 +45,14 @@ class Encoder:
     def __init__(self, definition: str):
         self.words = WordEncoder(definition, WITHOUT_SPACE)
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
 
     def encode(self, column: pa.Array) -> list[bytes]:
         """The ids of each text; none for a null."""
         unusual = count_bytes(*byte_buffer(column), _UNUSUAL) > 0
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        known, look, out = self.known, self.known.__getitem__, []
+        if len(self.known) > REMEMBERED // 2:
+            self.known, self.earlier = {}, self.known
+        known, earlier, look, out = self.known, self.earlier, self.known.__getitem__, []
         for text, whole in zip(column.to_pylist(), unusual.tolist(), strict=True):
             text = text or ""
             if whole or any(s in text for s in self.words.special):
@@ -59,7 +60,7 @@ class Encoder:
                 continue
             words = text.lower().split()
             for word in set(words).difference(known):
-                known[word] = self.words.ids(word)
+                known[word] = earlier.get(word) or self.words.ids(word)
             out.append(b"".join(map(look, words)))
         return out
 

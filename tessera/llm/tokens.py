@@ -40,17 +40,18 @@ class Pieces:
         special = sorted(self.words.special, key=len, reverse=True)
         self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
         self.known: dict[str, int] = {}
+        self.earlier: dict[str, int] = {}
 
     def count(self, text: str | None) -> int:
         """The number of tokens of a text."""
-        if len(self.known) > REMEMBERED:
-            self.known = {}
+        if len(self.known) > REMEMBERED // 2:
+            self.known, self.earlier = {}, self.known
         known, total = self.known, -1
         # A special token's string is one token, and no pre-token reaches across it.
         for part in self.special.split(text or ""):
             frequency = Counter(_PRE_TOKENS(part))
             for new in [t for t in frequency if t not in known]:
-                known[new] = len(self.words.ids(new)) // ID_BYTES
+                known[new] = self.earlier.get(new) or len(self.words.ids(new)) // ID_BYTES
             total += 1 + sum(known[t] * n for t, n in frequency.items())
         return total
 
