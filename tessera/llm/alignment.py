@@ -29,6 +29,7 @@ from tessera.llm.texts import sliced
 #: Pairs of ids up to which their counts are broadcast (some 100 MB); more are joined by a shuffle.
 BROADCAST_PAIRS = 2_000_000
 
+SLICE_BYTES = 1 << 20  # texts aligned at a time; each byte can be a token of its own
 #: White space too long for the fast encoder, whose stack grows with it.
 LONG_SPACE = re.compile(r"\s{10000}").search
 
@@ -161,7 +162,7 @@ def align(docs: DataFrame, byte_level_path: str, piece_path: str) -> DataFrame:
                 [*map(pa.array, numbers), pa.array(groups, pa.string()), pairs, times], [f.split()[0] for f in SCHEMA.split(", ")]
             )
 
-        yield from sliced(work)(batches)
+        yield from sliced(work, most=SLICE_BYTES)(batches)
 
     return docs.select("doc_id", "text").mapInArrow(run, SCHEMA)
 

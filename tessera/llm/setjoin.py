@@ -49,8 +49,11 @@ def shingle_sets(texts: pa.Array, length: int = SHINGLE) -> tuple[np.ndarray, np
         owners.append(text_of[at][some])
         values.append(h[some])
     owner, value = np.concatenate(owners), np.concatenate(values)
-    order = np.lexsort((value, owner))
+    order = np.argsort(owner, kind="stable")  # texts with few words come first, the rest is in order
     owner, value = owner[order], value[order]
+    bounds = np.searchsorted(owner, np.arange(len(texts) + 1)).tolist()
+    for start, stop in zip(bounds, bounds[1:]):
+        value[start:stop].sort()
     new = np.ones(len(value), bool)
     new[1:] = (value[1:] != value[:-1]) | (owner[1:] != owner[:-1])
     return value[new], np.searchsorted(owner[new], np.arange(len(texts) + 1))
@@ -82,21 +85,24 @@ def signatures(values: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.nd
     while len(values):
         part = values >> np.uint64(64 - depth) if depth else np.zeros(len(values), np.uint64)
         starts = np.flatnonzero(np.concatenate([[True], (part[1:] != part[:-1]) | (owner[1:] != owner[:-1])]))
-        third = (weight >> np.uint64(20)) % np.uint64(3)
-        inside = [np.add.reduceat((third == k).astype(np.int64), starts) for k in range(3)]
-        size = sum(inside)
-        sums = [np.add.reduceat(np.where(third == k, weight, np.uint64(0)), starts) for k in range(3)]
-        total = sums[0] + sums[1] + sums[2]
-        few = size <= EQUAL
-        # All elements in one third: two others agree on nothing, so the part is cut instead.
-        lumped = np.maximum(np.maximum(*inside[:2]), inside[2]) == size
-        apart = ~few & (size <= LARGEST) & ~lumped
-        owners.append(owner[starts][few])
-        found.append(mixed(total[few] + np.uint64(4 * depth + 3)))
-        for k in range(3):
-            owners.append(owner[starts][apart])
-            found.append(mixed((total - sums[k])[apart] + np.uint64(4 * depth + k)))
-        cut = np.repeat((size > UNCUT) | (~few & lumped), np.diff(np.append(starts, len(values))))
+        size = np.diff(np.append(starts, len(values)))
+        cut = size > UNCUT
+        small = np.flatnonzero(size <= LARGEST)
+        if len(small):
+            of, n = owner[starts[small]], size[small]
+            w, first_of = weight[np.repeat(size <= LARGEST, size)], np.cumsum(n) - n
+            third = (w >> np.uint64(20)) % np.uint64(3)
+            inside = [np.add.reduceat((third == k).astype(np.int64), first_of) for k in range(3)]
+            sums = [np.add.reduceat(np.where(third == k, w, np.uint64(0)), first_of) for k in range(3)]
+            total, few = sums[0] + sums[1] + sums[2], n <= EQUAL
+            # All elements in one third: two others agree on nothing, so the part is cut instead.
+            lumped = np.maximum(np.maximum(*inside[:2]), inside[2]) == n
+            apart = ~few & ~lumped
+            cut[small[~few & lumped]] = True
+            owners += [of[few], *[of[apart]] * 3]
+            found.append(mixed(total[few] + np.uint64(4 * depth + 3)))
+            found += [mixed((total - sums[k])[apart] + np.uint64(4 * depth + k)) for k in range(3)]
+        cut = np.repeat(cut, size)
         values, weight, owner, depth = values[cut], weight[cut], owner[cut], depth + 1
     return np.concatenate(found or [np.zeros(0, np.uint64)]), np.concatenate(owners or [np.zeros(0, np.int64)])
 

@@ -25,15 +25,15 @@ _STEP = np.uint64(0xD6E8FEB86659FD93)
 _MASKS = np.array([(1 << (8 * n)) - 1 for n in range(9)], np.uint64)
 
 
-def sliced(work: Callable[[pa.RecordBatch], pa.RecordBatch], column: str | int = "text") -> Callable:
-    """A function for ``mapInArrow`` that hands ``work`` slices of bounded text size."""
+def sliced(work: Callable[[pa.RecordBatch], pa.RecordBatch], column: str | int = "text", most: int = SLICE_BYTES) -> Callable:
+    """A function for ``mapInArrow`` that hands ``work`` slices with some ``most`` bytes of text."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
             size = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-            group = np.cumsum(size.astype(np.int64)) // SLICE_BYTES
+            group = np.cumsum(size.astype(np.int64)) // most
             cuts = np.flatnonzero(np.diff(group)) + 1
             for start, stop in zip([0, *cuts], [*cuts, batch.num_rows], strict=True):
                 yield work(batch.slice(start, stop - start))
