@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _BLOCK = 256
+_CHUNK = 1024  # characters
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -21,6 +22,37 @@ def ascii_lower(text: Column) -> Column:
     return F.lower(F.replace(text, F.lit("K"), F.lit("ĸ")))
 
 
+def chunks(text: Column) -> Column:
+    """``text`` in pieces of one length, for :func:`between`: reaching a place deep in a long text takes a
+    walk from its start, which very many of them can't afford."""
+    return F.when(F.length(text) <= _CHUNK, F.array(text)).otherwise(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK}}}"), F.lit(0)))
+
+
+def between(pieces: Column, start: Column, end: Column) -> Column:
+    """The characters from ``start`` (from 0) up to ``end`` of the text that :func:`chunks` cut."""
+    first = F.floor(start / _CHUNK).cast("int")
+    n = F.floor((F.greatest(end, start + 1) - 1) / _CHUNK).cast("int") - first + 1
+    return F.substring(F.array_join(F.slice(pieces, first + 1, n), ""), start - first * _CHUNK + 1, end - start)
+
+
+def greatest_before(values: Column) -> Column:
+    """For each of an array of positive integers the greatest of those before it, or 0."""
+    most = lambda v, start, n: F.coalesce(F.array_max(F.slice(v, start, n)), F.lit(0))
+
+    def spread(blocks: Column) -> Column:
+        whole = lambda i: F.floor(i / _BLOCK).cast("int")
+        before = F.transform(blocks, lambda _, b: most(blocks, F.lit(1), b))
+        one = lambda known: F.transform(
+            values, lambda _, i: F.greatest(F.element_at(known, whole(i) + 1), most(values, whole(i) * _BLOCK + 1, i % _BLOCK))
+        )
+        return let(before, one)
+
+    blocks = F.transform(
+        F.sequence(F.lit(0), F.floor(F.size(values) / _BLOCK).cast("int")), lambda b: most(values, b * _BLOCK + 1, F.lit(_BLOCK))
+    )
+    return let(blocks, spread)
+
+
 def located(text: Column, pattern: str) -> Column:
     """The matches of ``pattern`` in ``text`` from left to right, without overlaps, as an array of
     ``first`` and ``end`` (character positions from 0, end exclusive) and ``value``.

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm import boosting
-from tessera.llm.columns import hashed_sample, let, located
+from tessera.llm.columns import between, chunks, greatest_before, hashed_sample, let, located
 
 #: The kinds in the order in which spans with the same start are listed.
 KINDS = ("email", "ip", "card", "phone", "number", "secret")
@@ -87,13 +87,13 @@ def candidates(text: Column) -> Column:
     """All proposed spans of a text as an array of ``first``, ``rank`` (the kind's place in ``KINDS``),
     ``end``, ``passes`` and the ``FEATURES``; empty for a null or empty text."""
 
-    def described(kind: str) -> Column:
+    def described(pieces: Column, kind: str) -> Column:
         rank = KINDS.index(kind)
 
         def one(span: Column) -> Column:
             value, first, end = span["value"], span["first"], span["end"]
             start = F.greatest(first - CONTEXT, F.lit(0))
-            before = F.substring(text, start + 1, first - start)
+            before = between(pieces, start, first)
             digits, letters = F.length(_digits(value)), F.length(F.regexp_replace(value, "[^A-Za-z]+", ""))
             numbers = {
                 "kind": F.lit(rank), "length": F.length(value), "digits": digits, "letters": letters,
@@ -111,7 +111,7 @@ def candidates(text: Column) -> Column:
     none = F.expr(
         "cast(array() as array<struct<first:int,rank:int,end:int,passes:boolean," + ",".join(f"{f}:int" for f in FEATURES) + ">>)"
     )
-    return F.concat(*(F.coalesce(described(kind), none) for kind in KINDS))
+    return let(chunks(text), lambda pieces: F.concat(*(F.coalesce(described(pieces, kind), none) for kind in KINDS)))
 
 
 def fit(docs: DataFrame) -> Model:
@@ -198,15 +198,17 @@ def redact(docs: DataFrame, model: Model) -> DataFrame:
     by that of the first; other columns and null texts stay."""
     text, kinds = F.col("text"), F.array(*(F.lit(f"[{k.upper()}]") for k in KINDS))
 
-    def rewritten(spans: Column) -> Column:
-        ends = lambda i: F.aggregate(F.slice(spans, F.lit(1), i), F.lit(0), lambda a, s: F.greatest(a, s["end"]))
+    def rewritten(spans: Column, pieces: Column) -> Column:
+        def joined(done: Column) -> Column:
+            def one(span: Column, i: Column) -> Column:
+                last = F.element_at(done, i + 1)
+                gap = F.concat(between(pieces, last, span["first"]), F.element_at(kinds, span["rank"] + 1))
+                return F.when(span["first"] >= last, gap).otherwise("")
 
-        def piece(span: Column, i: Column) -> Column:
-            gap = lambda done: F.concat(F.substring(text, done + 1, span["first"] - done), F.element_at(kinds, span["rank"] + 1))
-            return let(ends(i), lambda done: F.when(span["first"] >= done, gap(done)).otherwise(""))
+            rest = between(pieces, F.array_max(spans["end"]), F.length(text))
+            return F.concat(F.array_join(F.transform(spans, one), ""), rest)
 
-        rest = F.substring(text, ends(F.size(spans)) + 1, F.length(text))
-        return F.when(F.size(spans) > 0, F.concat(F.array_join(F.transform(spans, piece), ""), rest)).otherwise(text)
+        return F.when(F.size(spans) > 0, let(greatest_before(spans["end"]), joined)).otherwise(text)
 
-    clean = F.when(text.isNotNull(), let(personal_spans(text, model), rewritten))
+    clean = F.when(text.isNotNull(), let(personal_spans(text, model), lambda spans: let(chunks(text), lambda pieces: rewritten(spans, pieces))))
     return docs.withColumn("text", clean)

@@ -96,7 +96,10 @@ def score(docs: DataFrame, model: boosting.Trees) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, model: boosting.Trees, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of ``docs`` whose text scores at least ``threshold``, with all their columns."""
+    """The rows of ``docs`` whose text scores at least ``threshold``, with all their columns. A model that
+    saw no labels, or those of one class only, can't tell texts apart: then all rows stay."""
+    if not len(model.feature):
+        return docs
     trees, column = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index("text")
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -201,6 +201,13 @@ def test_quality_on_held_out_texts(spark, small_dir):
     assert quality.score(odd, quality.fit(odd, labels.limit(0))).where("score = 0.5").count() == len(ODD_TEXTS)
 
 
+def test_quality_keeps_all_documents_without_labels_of_both_classes(spark):
+    docs = documents(spark)
+    labels = spark.createDataFrame([(5, 0), (6, 0), (7, None)], "doc_id long, quality int")
+    for known in (labels, labels.where("false")):
+        assert quality.keep_good(docs, quality.fit(docs, known)).count() == len(ODD_TEXTS)
+
+
 def test_trees_learn_an_interaction():
     rng = np.random.default_rng(0)
     x = rng.random((3000, 4))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -204,3 +205,19 @@ def test_extra_columns_and_repeated_rows(spark):
     found = sorted((r.n_words, r.n_base) for r in licenses.license_summary(docs).collect())
     assert found == [(4, 1), (4, 1), (15, 3), (15, 3)]
     assert pii.redact(docs, pii.fit(docs)).columns == docs.columns
+
+
+def test_personal_data_in_very_long_texts(spark):
+    # Made up: none of these belongs to anyone.
+    rng = random.Random(4)
+    numbers = " ".join(str(rng.randrange(10, 10**6)) for _ in range(60_000))
+    mails = " ".join(f"é{'x' * (i % 7)} a{i}@b{i}.org" for i in range(20_000))
+    docs = documents(spark, [numbers, mails, prose(1, 20)]).repartition(3)
+    model = pii.fit(docs)
+    began = time.monotonic()
+    got = by_id(pii.redact(docs, model))
+    assert time.monotonic() - began < 40
+    assert got[1].text == re.sub(r"a\d+@b\d+\.org", "[EMAIL]", mails) and got[2].text == prose(1, 20)
+    found = by_id(pii.find_personal_data(docs, model))
+    base = [(s.first, s["rank"], s.end) for s in found[0].found if s.base]
+    assert base == expected_spans(numbers)
