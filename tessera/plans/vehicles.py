@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.conform import VALUES
+from tessera.operators.ordering import previous_in_order
 from tessera.plans.common import load_logs, warehouse
 
 KEY = ("vin", "ts")
@@ -86,3 +87,51 @@ FROM v
 WINDOW w AS (PARTITION BY vin, ts ORDER BY valid_from, speed NULLS FIRST, fuel_level NULLS FIRST,
              location NULLS FIRST, engine_temp NULLS FIRST)
 """
+
+
+# ----- vehicle_daily_summary ----------------------------------------------------------------
+LONGEST_STEP_SECONDS = 1800
+
+
+def vehicle_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings, distance, fuel used and greatest engine heat of every vehicle's day, from the last
+    received plausible version of each reading.
+
+    Each reading is set against the one before it, found without gathering a vehicle's readings in one
+    task; the distance between two counts for the day of the earlier one.
+    """
+    plausible = "vin IS NOT NULL AND ts IS NOT NULL AND speed BETWEEN 0 AND 120 AND fuel_level BETWEEN 5 AND 100 AND engine_temp BETWEEN 70 AND 120"
+    version = F.max(F.struct("received_at", "speed", "fuel_level", "engine_temp")).alias("r")
+    readings = load_logs(spark, data_dir).where(plausible).groupBy("vin", "ts").agg(version).select("vin", "ts", "r.speed", "r.fuel_level", "r.engine_temp")
+    steps = previous_in_order(readings, "vin", "ts", ["ts", "speed", "fuel_level"])
+    micros = F.expr("timestampdiff(MICROSECOND, prev_ts, ts)")
+    driven = F.when(micros <= LONGEST_STEP_SECONDS * 1_000_000, F.col("prev_speed") * micros)
+    part = lambda at, n, far, fuel, heat: F.struct(
+        F.to_date(at).alias("day"), n.alias("n"), far.alias("far"), fuel.alias("fuel"), heat.alias("heat")
+    )
+    none = F.lit(0)
+    days = steps.select("vin", F.explode(F.array(
+        part("ts", F.lit(1), none.cast("long"), F.greatest(F.coalesce(F.col("prev_fuel_level") - F.col("fuel_level"), none), none), F.col("engine_temp")),
+        part("prev_ts", none, F.coalesce(driven, none.cast("long")), none, F.lit(None).cast("int")),
+    )).alias("p")).where("p.day IS NOT NULL")
+    return days.groupBy("vin", "p.day").agg(
+        F.sum("p.n").alias("readings"), (F.sum("p.far") / 3_600_000_000).alias("distance_km"), F.sum("p.fuel").alias("fuel_used"),
+        F.max("p.heat").alias("max_engine_temp"),
+    )
+
+
+VEHICLE_DAILY_SUMMARY_SQL = """
+WITH r AS (
+  SELECT vin, ts, speed, fuel_level, engine_temp FROM vehicle_logs
+  WHERE vin IS NOT NULL AND ts IS NOT NULL AND speed BETWEEN 0 AND 120 AND fuel_level BETWEEN 5 AND 100 AND engine_temp BETWEEN 70 AND 120
+  QUALIFY row_number() OVER (PARTITION BY vin, ts ORDER BY received_at DESC, speed DESC, fuel_level DESC, engine_temp DESC) = 1
+),
+s AS (
+  SELECT *, epoch_us(lead(ts) OVER w) - epoch_us(ts) AS gap, lag(fuel_level) OVER w - fuel_level AS fall
+  FROM r WINDOW w AS (PARTITION BY vin ORDER BY ts)
+)
+SELECT vin, ts::DATE AS day, count(*) AS readings,
+       coalesce(sum(speed * gap) FILTER (WHERE gap <= 1800000000), 0) / 3600000000 AS distance_km,
+       coalesce(sum(fall) FILTER (WHERE fall > 0), 0)::BIGINT AS fuel_used, max(engine_temp) AS max_engine_temp
+FROM s GROUP BY ALL
+"""

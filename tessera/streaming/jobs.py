@@ -29,7 +29,7 @@ from tessera.sources.uploads import FIELDS, parse_upload_lines
 LATE_AFTER_SECONDS = 3600
 
 
-def _source(spark: SparkSession, data_dir: str, table: str, source: str | None, max_files: int | None) -> DataFrame:
+def table_stream(spark: SparkSession, data_dir: str, table: str, source: str | None, max_files: int | None) -> DataFrame:
     """A file stream of ``table``: the folder ``source`` that its files land in, or, without
     one, the table in ``data_dir``. Its path is given as a pattern, which a stream reads alike
     whether the table is one file or a folder of them."""
@@ -41,7 +41,7 @@ def _source(spark: SparkSession, data_dir: str, table: str, source: str | None,
     return reader.parquet(f"{data_dir.rstrip('/')}/{table}.parque[t]")
 
 
-def _run(stream: DataFrame, wh: Warehouse, name: str, sink, mode: str = "append", tables=()) -> None:
+def run_stream(stream: DataFrame, wh: Warehouse, name: str, sink, mode: str = "append", tables=()) -> None:
     """Run the stream until the available input is processed, then compact the tables its
     batches appended to."""
     query = (
@@ -57,7 +57,7 @@ def _run(stream: DataFrame, wh: Warehouse, name: str, sink, mode: str = "append"
             wh.compact(table, partition_by=partition_by)
 
 
-def _tagged(batch_id: int) -> str:
+def tagged(batch_id: int) -> str:
     return f"b{batch_id}"
 
 
@@ -73,15 +73,15 @@ def stream_fragment_counts(
     """
     layout = load_layout(spark, data_dir)
     wh = warehouse(spark, "stream_fragment_counts", out_dir)
-    readings = _source(spark, data_dir, "vehicle_logs", source, max_files_per_trigger)
+    readings = table_stream(spark, data_dir, "vehicle_logs", source, max_files_per_trigger)
     counts = fr.assign_ranges(readings.select("vin"), layout).groupBy("fragment").agg(
         F.count(F.lit(1)).alias("record_count")
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        wh.append("range_counts", batch.withColumn("batch_id", F.lit(batch_id)), tag=_tagged(batch_id))
+        wh.append("range_counts", batch.withColumn("batch_id", F.lit(batch_id)), tag=tagged(batch_id))
 
-    _run(counts, wh, "fragment_counts", sink, mode="update", tables=[("range_counts", ())])
+    run_stream(counts, wh, "fragment_counts", sink, mode="update", tables=[("range_counts", ())])
     latest = (
         wh.read_or_empty("range_counts", "fragment string, record_count bigint, batch_id int")
         .groupBy("fragment").agg(F.max_by("record_count", "batch_id").alias("record_count"))
@@ -104,13 +104,13 @@ def stream_dedupe_readings(
     again only if an earlier copy turns up later, and the result keeps its least arrival.
     """
     wh = warehouse(spark, "stream_dedupe_readings", out_dir)
-    readings = _source(spark, data_dir, "vehicle_logs", source, max_files_per_trigger)
+    readings = table_stream(spark, data_dir, "vehicle_logs", source, max_files_per_trigger)
     first = readings.groupBy(*LOG_COLUMNS).agg(F.min("received_at").alias("received_at"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        wh.append("first_arrivals", batch, tag=_tagged(batch_id))
+        wh.append("first_arrivals", batch, tag=tagged(batch_id))
 
-    _run(first, wh, "dedupe", sink, mode="update", tables=[("first_arrivals", ())])
+    run_stream(first, wh, "dedupe", sink, mode="update", tables=[("first_arrivals", ())])
     emitted = wh.read_or_empty("first_arrivals", SCHEMAS["vehicle_logs"])
     return emitted.groupBy(*LOG_COLUMNS).agg(F.min("received_at").alias("received_at"))
 
@@ -127,17 +127,17 @@ def stream_latest_vehicle_state(
     rows that a batch changed are appended, and the greatest of them is the current one.
     """
     wh = warehouse(spark, "stream_latest_vehicle_state", out_dir)
-    readings = _source(spark, data_dir, "vehicle_logs", source, max_files_per_trigger)
+    readings = table_stream(spark, data_dir, "vehicle_logs", source, max_files_per_trigger)
     row = F.struct("ts", "received_at", "speed", "fuel_level", "engine_temp", "location")
 
     def latest(rows: DataFrame) -> DataFrame:
         return rows.groupBy("vin").agg(F.max(row).alias("r")).select("vin", "r.*").select("vin", *(c for c in RAW_COLUMNS if c != "vin"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        wh.append("state_changes", batch, tag=_tagged(batch_id))
+        wh.append("state_changes", batch, tag=tagged(batch_id))
 
     known = readings.filter(F.col("vin").isNotNull() & F.col("ts").isNotNull())
-    _run(latest(known), wh, "vehicle_state", sink, mode="update", tables=[("state_changes", ())])
+    run_stream(latest(known), wh, "vehicle_state", sink, mode="update", tables=[("state_changes", ())])
     return wh.replace("vehicle_state", latest(wh.read_or_empty("state_changes", SCHEMAS["vehicle_logs"])))
 
 
@@ -158,7 +158,7 @@ def stream_late_row_split(
     to a late-data table; counts of on-time and late rows per range. Stateless per row."""
     layout = load_layout(spark, data_dir)
     wh = warehouse(spark, "stream_late_row_split", out_dir)
-    readings = _source(spark, data_dir, "vehicle_logs", source, max_files_per_trigger)
+    readings = table_stream(spark, data_dir, "vehicle_logs", source, max_files_per_trigger)
     delay = F.expr("timestampdiff(MICROSECOND, ts, received_at)")
     split = fr.assign_ranges(readings.filter(F.col("ts").isNotNull()), layout).withColumn(
         "late", delay > LATE_AFTER_SECONDS * 1_000_000
@@ -166,10 +166,10 @@ def stream_late_row_split(
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         cols = ["fragment", *RAW_COLUMNS]
-        wh.append("on_time_readings", batch.filter(~F.col("late")).select(*cols), ["fragment"], tag=_tagged(batch_id))
-        wh.append("late_readings", batch.filter(F.col("late")).select(*cols), tag=_tagged(batch_id))
+        wh.append("on_time_readings", batch.filter(~F.col("late")).select(*cols), ["fragment"], tag=tagged(batch_id))
+        wh.append("late_readings", batch.filter(F.col("late")).select(*cols), tag=tagged(batch_id))
 
-    _run(split, wh, "late_split", sink, tables=[("on_time_readings", ("fragment",)), ("late_readings", ())])
+    run_stream(split, wh, "late_split", sink, tables=[("on_time_readings", ("fragment",)), ("late_readings", ())])
     schema = f"fragment string, {SCHEMAS['vehicle_logs']}"
     on_time = wh.read_or_empty("on_time_readings", schema).groupBy("fragment").agg(F.count(F.lit(1)).alias("on_time_rows"))
     late = wh.read_or_empty("late_readings", schema).groupBy("fragment").agg(F.count(F.lit(1)).alias("late_rows"))
@@ -188,7 +188,7 @@ def stream_ingest_upload_lines(
     """Ingest upload lines as they arrive: each line id once (a streaming de-duplication kept
     in the state store), parsed and split into accepted readings and quarantined lines."""
     wh = warehouse(spark, "stream_ingest_upload_lines", out_dir)
-    lines = _source(spark, data_dir, "upload_lines", source, max_files_per_trigger).dropDuplicates(["line_id"])
+    lines = table_stream(spark, data_dir, "upload_lines", source, max_files_per_trigger).dropDuplicates(["line_id"])
     parsed = parse_upload_lines(lines).filter(F.col("status") != "skipped")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -196,10 +196,10 @@ def stream_ingest_upload_lines(
         rejected = batch.filter(F.col("status") == "rejected").select(
             "line_id", "upload_id", "line_no", "received_at", "line", "reason"
         )
-        wh.append("vehicle_logs", accepted, tag=_tagged(batch_id))
-        wh.append("quarantined_lines", rejected, tag=_tagged(batch_id))
+        wh.append("vehicle_logs", accepted, tag=tagged(batch_id))
+        wh.append("quarantined_lines", rejected, tag=tagged(batch_id))
 
-    _run(parsed, wh, "ingest", sink, tables=[("vehicle_logs", ()), ("quarantined_lines", ())])
+    run_stream(parsed, wh, "ingest", sink, tables=[("vehicle_logs", ()), ("quarantined_lines", ())])
     schema = f"{SCHEMAS['vehicle_logs']}, line_id bigint, upload_id bigint"
     return wh.read_or_empty("vehicle_logs", schema).select("line_id", "upload_id", *FIELDS, "received_at")
 
@@ -226,16 +226,16 @@ def stream_purge_requests(
     for table in STORE_TABLES.values():
         wh.adopt_if_missing(table, f"{data_dir.rstrip('/')}/{table}.parquet", SCHEMAS[table])
     held = reduce(DataFrame.unionByName, [wh.read(t).select("vin", "ts") for t in STORE_TABLES.values()])
-    requests = _source(spark, data_dir, "purge_requests", source, max_files_per_trigger)
+    requests = table_stream(spark, data_dir, "purge_requests", source, max_files_per_trigger)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         firsts = first_requests(batch)
         rows = held.join(firsts, ["vin", "ts"], "left_semi").groupBy("vin", "ts").agg(F.count(F.lit(1)).alias("rows_removed"))
         entries = firsts.join(rows, ["vin", "ts"], "left").fillna(0, ["rows_removed"])
-        wh.append("purge_ledger", entries.select("vin", "ts", "request_id", "requested_at", "rows_removed"), tag=_tagged(batch_id))
-        wh.append("seen_requests", batch.select("request_id"), tag=_tagged(batch_id))
+        wh.append("purge_ledger", entries.select("vin", "ts", "request_id", "requested_at", "rows_removed"), tag=tagged(batch_id))
+        wh.append("seen_requests", batch.select("request_id"), tag=tagged(batch_id))
 
-    _run(requests, wh, "purge", sink, tables=[("purge_ledger", ()), ("seen_requests", ())])
+    run_stream(requests, wh, "purge", sink, tables=[("purge_ledger", ()), ("seen_requests", ())])
     entries = wh.read_or_empty("purge_ledger", LEDGER_SCHEMA)
     if last := wh.last_tag("purge_ledger"):
         for table in STORE_TABLES.values():
@@ -270,7 +270,7 @@ def stream_loss_detection(
     for group, table in STORE_TABLES.items():
         src = (sources or {}).get(group)
         streams.append(
-            _source(spark, data_dir, table, src, max_files_per_trigger)
+            table_stream(spark, data_dir, table, src, max_files_per_trigger)
             .select("fragment", "vin", "ts", F.lit(group).alias("_g"))
         )
     presence = reduce(DataFrame.unionByName, streams).groupBy("fragment", "vin", "ts").agg(
@@ -279,9 +279,9 @@ def stream_loss_detection(
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        wh.append("key_presence", batch.withColumn("batch_id", F.lit(batch_id)), tag=_tagged(batch_id))
+        wh.append("key_presence", batch.withColumn("batch_id", F.lit(batch_id)), tag=tagged(batch_id))
 
-    _run(presence, wh, "presence", sink, mode="update", tables=[("key_presence", ())])
+    run_stream(presence, wh, "presence", sink, mode="update", tables=[("key_presence", ())])
     report_schema = (
         "fragment string, vin string, ts timestamp_ntz, error_type string, missing_fragment string, "
         "missing_columns string, description string, copy int"
@@ -339,7 +339,7 @@ def stream_windowed_counts_watermark(
     readings arriving for it afterwards are dropped, which bounds the state kept."""
     layout = load_layout(spark, data_dir)
     wh = warehouse(spark, "stream_windowed_counts_watermark", out_dir)
-    readings = _source(spark, data_dir, "vehicle_logs", source, max_files_per_trigger)
+    readings = table_stream(spark, data_dir, "vehicle_logs", source, max_files_per_trigger)
     # A watermark needs instants. Taking the zone-free times as UTC keeps every window's length
     # whatever the session's time zone is.
     instant = F.concat(F.col("ts").cast("string"), F.lit("Z")).cast("timestamp")
@@ -360,9 +360,9 @@ def stream_windowed_counts_watermark(
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        wh.append("windowed_counts", batch, tag=_tagged(batch_id))
+        wh.append("windowed_counts", batch, tag=tagged(batch_id))
 
-    _run(counts, wh, "windowed", sink, mode="append", tables=[("windowed_counts", ())])
+    run_stream(counts, wh, "windowed", sink, mode="append", tables=[("windowed_counts", ())])
     return wh.read_or_empty(
         "windowed_counts", "fragment string, window_start timestamp_ntz, window_end timestamp_ntz, record_count bigint"
     )

@@ -9,7 +9,7 @@ import duckdb
 
 TABLES = (
     "vehicle_logs", "upload_lines", "operational_store", "diagnostic_store", "purge_requests",
-    "fragment_ranges", "column_groups", "orders",
+    "fragment_ranges", "column_groups", "orders", "customer", "lineitem", "nation", "region",
 )
 
 
