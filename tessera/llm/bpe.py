@@ -13,9 +13,9 @@ import struct
 import regex
 from tokenizers import Tokenizer
 
-#: Words remembered (some 50 MB). When half as many are new, those not met since the last time go, so
+#: Words remembered (some 100 MB). When half as many are new, those not met since the last time go, so
 #: common words stay.
-REMEMBERED = 250_000
+REMEMBERED = 500_000
 ID_BYTES = 4
 
 #: How the tokenizers cut a text: English endings, letters, digits, other signs. The first gives a
