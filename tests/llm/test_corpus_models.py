@@ -102,7 +102,10 @@ def test_pages(spark):
 CHARACTERS = ["x" + chr(c) + "y " + chr(c) for c in range(0x2100)]
 
 
-def test_token_counts_equal_the_library(spark):
+@pytest.mark.parametrize("common", [tokens.COMMON, 0.001, 2])
+def test_token_counts_equal_the_library(spark, monkeypatch, common):
+    monkeypatch.setattr(tokens, "COMMON", common)  # all pre-tokens are common, some, or none
+    monkeypatch.setattr(tokens, "HELD", 1000)
     path = tokens.tokenizer_path("byte_bpe_50k.json")
     texts = [*ODD_TEXTS, *CHARACTERS]
     want = [len(e.ids) for e in Tokenizer.from_file(path).encode_batch([t or "" for t in texts], add_special_tokens=False)]
@@ -111,6 +114,15 @@ def test_token_counts_equal_the_library(spark):
     assert [got[i].n_bytes for i in range(len(texts))] == [len((t or "").encode()) for t in texts]
 
 
+def test_token_counts_keep_every_row(spark):
+    path = tokens.tokenizer_path("byte_bpe_50k.json")
+    rows = [(1, "one two", 9), (1, "one two", 9), (None, "one", 9), (2, None, 9)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, row int").withColumn("word", F.lit("x"))
+    got = [tuple(r) for r in tokens.token_counts(docs, path).collect()]
+    assert sorted(got, key=str) == [(1, 7, 2), (1, 7, 2), (2, 0, 0), (None, 3, 1)]
+    assert tokens.token_counts(docs.where("false"), path).collect() == []
+
+
 @pytest.mark.parametrize("size", [4096, 64])
 def test_packing_gives_every_token_one_place(spark, size):
     path = tokens.tokenizer_path("word_bpe_49k.json")
