@@ -428,33 +428,29 @@ ORDER_GROUPS = (
 
 def orders_three_group_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same fragmentation applied to ``orders``: four equal key ranges, three column groups;
-    per range, source rows, rebuilt rows and rebuilt rows equal to their source row."""
-    orders = spark.read.parquet(f"{data_dir.rstrip('/')}/orders.parquet")
+    per range, source rows, rebuilt rows and rebuilt rows equal to their source row.
+
+    A rebuild pairs every copy of a key in one group with every copy in the others. So copies are counted
+    per distinct order, and per key and group values, and multiplied; no rows are joined.
+    """
+    orders = read_table(spark, data_dir, "orders")
     max_key = orders.agg(F.max("o_orderkey")).first()[0]
     layout = equal_width_layout("o_orderkey", int(max_key or 0), ORDER_GROUPS)
-    cols = ["o_orderkey", *layout.data_columns]
-    assigned = fr.assign_ranges(orders.select(*cols), layout)
-    groups = fr.split_columns(assigned, layout)
-    rebuilt = fr.reconstruct(groups, layout, ["fragment", *cols])
-    src = assigned.select("fragment", *cols).alias("s")
-    rb = rebuilt.alias("r")
-    same = reduce(lambda a, b: a & b, [F.col(f"s.{c}").eqNullSafe(F.col(f"r.{c}")) for c in layout.data_columns])
-    equal = (
-        rb.join(src, ["fragment", "o_orderkey"], "inner").filter(same)
-        .groupBy("fragment").agg(F.count(F.lit(1)).alias("equal_rows"))
-    )
-    source = assigned.groupBy("fragment").agg(F.count(F.lit(1)).alias("source_rows"))
-    built = rebuilt.groupBy("fragment").agg(F.count(F.lit(1)).alias("rebuilt_rows"))
-    out = layout.ranges_frame(spark)
-    for part in (source, built, equal):
-        out = out.join(part, "fragment", "left")
-    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("source_rows", "rebuilt_rows", "equal_rows")]
-    return out.select("fragment", *counts).withColumn(
-        "result",
-        F.when(
-            (F.col("source_rows") == F.col("rebuilt_rows")) & (F.col("rebuilt_rows") == F.col("equal_rows")), "PASS"
-        ).otherwise("FAIL"),
+    key = ["fragment", "o_orderkey"]
+    assigned = fr.assign_ranges(orders.select("o_orderkey", *layout.data_columns), layout)
+    versions = assigned.groupBy(*key, *layout.data_columns).agg(F.count("*").alias("n"))
+    # Every window divides the rows of one key further, so a single shuffle by key serves them all.
+    copies = lambda *columns: F.sum("n").over(Window.partitionBy(*key, *columns))
+    product = lambda counts: reduce(lambda a, b: a * b, counts, F.col("n"))
+    counted = versions.select(
+        "fragment", F.col("n").alias("source_rows"), product([copies()] * (len(ORDER_GROUPS) - 1)).alias("rebuilt_rows"),
+        product([copies(*group.columns) for group in ORDER_GROUPS]).alias("equal_rows"),
     )
+    counts = ["source_rows", "rebuilt_rows", "equal_rows"]
+    sums = counted.groupBy("fragment").agg(*(F.sum(c).alias(c) for c in counts))
+    out = layout.ranges_frame(spark).join(sums, "fragment", "left").select("fragment", *counts).fillna(0, counts)
+    same = (F.col("source_rows") == F.col("rebuilt_rows")) & (F.col("rebuilt_rows") == F.col("equal_rows"))
+    return out.withColumn("result", F.when(same, "PASS").otherwise("FAIL"))
 
 
 ORDERS_THREE_GROUP_ROUNDTRIP_SQL = """

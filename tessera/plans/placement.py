@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import fragments as fr
+from tessera.operators.keys import smallest_keys
 from tessera.operators.ordering import running_totals
 from tessera.plans.common import RAW_COLUMNS, load_layout, load_logs, warehouse
 from tessera.session import checkpoint_root
@@ -113,3 +114,36 @@ def layout_by_vehicle_and_time(spark: SparkSession, data_dir: str, out_dir: str
     stored = wh.replace("readings_by_cell", rows.select("cell", *RAW_COLUMNS), ["cell"])
     ends = [f(c).alias(f"{c}_{name}") for c in ("vin", "ts") for name, f in (("from", F.min), ("to", F.max))]
     return stored.groupBy("cell").agg(*ends, F.count("*").alias("record_count"))
+
+
+# ----- find_layout_keys ---------------------------------------------------------------------
+def find_layout_keys(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The smallest column sets that identify line items, but for one in a thousand: what the table can be
+    fragmented by, since its order number alone repeats. Repeated line items count once."""
+    # Every row stands for hundreds of column sets, so few rows are work for many tasks already.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    items = read_table(spark, data_dir, "lineitem").distinct().repartition(tasks)
+    return smallest_keys(warehouse(spark, "find_layout_keys", out_dir).replace("distinct_items", items))
+
+
+FIND_LAYOUT_KEYS_SQL = """
+WITH t AS (SELECT DISTINCT * FROM lineitem),
+g AS (
+  SELECT concat_ws(',',
+           CASE WHEN grouping(l_discount) = 0 THEN 'l_discount' END, CASE WHEN grouping(l_extendedprice) = 0 THEN 'l_extendedprice' END,
+           CASE WHEN grouping(l_linenumber) = 0 THEN 'l_linenumber' END, CASE WHEN grouping(l_linestatus) = 0 THEN 'l_linestatus' END,
+           CASE WHEN grouping(l_orderkey) = 0 THEN 'l_orderkey' END, CASE WHEN grouping(l_partkey) = 0 THEN 'l_partkey' END,
+           CASE WHEN grouping(l_quantity) = 0 THEN 'l_quantity' END, CASE WHEN grouping(l_returnflag) = 0 THEN 'l_returnflag' END,
+           CASE WHEN grouping(l_shipdate) = 0 THEN 'l_shipdate' END, CASE WHEN grouping(l_suppkey) = 0 THEN 'l_suppkey' END,
+           CASE WHEN grouping(l_tax) = 0 THEN 'l_tax' END) AS names
+  FROM t
+  GROUP BY CUBE (l_discount, l_extendedprice, l_linenumber, l_linestatus, l_orderkey, l_partkey, l_quantity, l_returnflag,
+                 l_shipdate, l_suppkey, l_tax)
+),
+k AS (
+  SELECT string_split(names, ',') AS cols, (SELECT count(*) FROM t) - count(*) AS surplus
+  FROM g WHERE names <> '' GROUP BY names HAVING surplus * 1000 <= (SELECT count(*) FROM t)
+)
+SELECT array_to_string(cols, ',') AS key_columns, len(cols)::INT AS column_count, surplus AS surplus_rows
+FROM k WHERE NOT EXISTS (SELECT 1 FROM k s WHERE len(s.cols) < len(k.cols) AND list_has_all(k.cols, s.cols))
+"""
