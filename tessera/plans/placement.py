@@ -120,9 +120,7 @@ def layout_by_vehicle_and_time(spark: SparkSession, data_dir: str, out_dir: str
 def find_layout_keys(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The smallest column sets that identify line items, but for one in a thousand: what the table can be
     fragmented by, since its order number alone repeats. Repeated line items count once."""
-    # Every row stands for hundreds of column sets, so few rows are work for many tasks already.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    items = read_table(spark, data_dir, "lineitem").distinct().repartition(tasks)
+    items = read_table(spark, data_dir, "lineitem").distinct()
     return smallest_keys(warehouse(spark, "find_layout_keys", out_dir).replace("distinct_items", items))
 
 

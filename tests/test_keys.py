@@ -23,6 +23,7 @@ def searched(names: list[str], rows: list[tuple], one_in: int) -> set[tuple]:
 @pytest.mark.parametrize("one_in", [1000, 20])
 def test_keys_equal_those_of_a_full_search(spark, monkeypatch, one_in):
     monkeypatch.setattr(keys, "SETS_AT_ONCE", 7)
+    monkeypatch.setattr(keys, "CROWD", 30)
     rng = random.Random(one_in)
     values = lambda n: rng.choice([None, *range(n)])
     rows = list({(values(3), values(40), values(9), values(60), values(2)) for _ in range(900)})
@@ -43,3 +44,13 @@ def test_tables_of_one_row_and_none(spark):
     df = spark.createDataFrame([(1, None)], "a int, b string")
     assert {tuple(r) for r in keys.smallest_keys(df).collect()} == {("a", 1, 0), ("b", 1, 0)}
     assert keys.smallest_keys(df.where("false")).collect() == []
+
+
+def test_rows_are_shuffled_once_for_all_sets(spark, monkeypatch):
+    passes = []
+    counted = keys._surplus_of_task
+    monkeypatch.setattr(keys, "_surplus_of_task", lambda sets, first: passes.append(len(sets)) or counted(sets, first))
+    # Only `a` with any other column is a key; the 31 sets without `a` repeat in every copy.
+    df = spark.range(4_000).selectExpr("id DIV 4 AS a", *(f"id % 4 + {i} AS c{i}" for i in range(5)))
+    assert {tuple(r) for r in keys.smallest_keys(df).collect()} == {(f"a,c{i}", 2, 0) for i in range(5)}
+    assert passes == [32]
