@@ -5,7 +5,7 @@ its progress in a checkpoint folder, and writes through ``foreachBatch`` into a
 :class:`~tessera.sources.tables.Warehouse`. Each micro-batch's writes carry the batch id as a
 tag and are skipped when that tag is already committed, so a batch replayed after a crash or
 a restart is applied exactly once. Stateful steps (running counts, first arrival, duplicate
-line ids, per-key presence) live in Spark's state store, which the checkpoint restores.
+line ids) live in Spark's state store, which the checkpoint restores.
 
 With ``available_now`` (the default) a run processes everything present and stops; calling
 the job again with the same ``out_dir`` resumes where the last run stopped.
@@ -258,11 +258,11 @@ def stream_loss_detection(
 ) -> DataFrame:
     """Read both stores as streams and report the rows whose counterpart never arrived.
 
-    Per-key copy counts of both groups are a streaming aggregation in the state store; each
-    batch writes the keys it changed. Whether a partner will still arrive is only known once
-    the inputs are complete, so report rows are emitted only by a run with ``complete`` set
-    (the caller's statement that both streams are fully delivered); earlier runs just advance
-    the counts. Report rows are appended once, keyed by row and copy, so a resumed or repeated
+    Each batch appends how many copies of every key it brought for both groups; their sums are the
+    copies so far, so no task keeps keys in memory from batch to batch. Whether a partner will still
+    arrive is only known once the inputs are complete, so report rows are emitted only by a run with
+    ``complete`` set (the caller's statement that both streams are fully delivered); earlier runs just
+    add counts. Report rows are appended once, keyed by row and copy, so a resumed or repeated
     run never repeats them. Returns the report table.
     """
     wh = warehouse(spark, "stream_loss_detection", out_dir)
@@ -273,15 +273,15 @@ def stream_loss_detection(
             table_stream(spark, data_dir, table, src, max_files_per_trigger)
             .select("fragment", "vin", "ts", F.lit(group).alias("_g"))
         )
-    presence = reduce(DataFrame.unionByName, streams).groupBy("fragment", "vin", "ts").agg(
-        F.count_if(F.col("_g") == "Operational").alias("n_operational"),
-        F.count_if(F.col("_g") == "Diagnostic").alias("n_diagnostic"),
-    )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        wh.append("key_presence", batch.withColumn("batch_id", F.lit(batch_id)), tag=tagged(batch_id))
+        copies = batch.groupBy("fragment", "vin", "ts").agg(
+            F.count_if(F.col("_g") == "Operational").alias("n_operational"),
+            F.count_if(F.col("_g") == "Diagnostic").alias("n_diagnostic"),
+        )
+        wh.append("key_copies", copies, tag=tagged(batch_id))
 
-    run_stream(presence, wh, "presence", sink, mode="update", tables=[("key_presence", ())])
+    run_stream(reduce(DataFrame.unionByName, streams), wh, "copies", sink, tables=[("key_copies", ())])
     report_schema = (
         "fragment string, vin string, ts timestamp_ntz, error_type string, missing_fragment string, "
         "missing_columns string, description string, copy int"
@@ -289,10 +289,8 @@ def stream_loss_detection(
     if not complete:
         return wh.read_or_empty("loss_report", report_schema).drop("copy")
     latest = wh.read_or_empty(
-        "key_presence", "fragment string, vin string, ts timestamp_ntz, n_operational bigint, n_diagnostic bigint, batch_id int"
-    ).groupBy("fragment", "vin", "ts").agg(
-        F.max_by(F.struct("n_operational", "n_diagnostic"), "batch_id").alias("_n")
-    )
+        "key_copies", "fragment string, vin string, ts timestamp_ntz, n_operational bigint, n_diagnostic bigint"
+    ).groupBy("fragment", "vin", "ts").agg(F.sum("n_operational").alias("n_operational"), F.sum("n_diagnostic").alias("n_diagnostic"))
     layout = _store_layout()
     orphan_rows = _presence_orphans(latest)
     report = loss.report_from_orphans(orphan_rows, layout).withColumn(
@@ -313,7 +311,7 @@ def _store_layout() -> Layout:
 
 
 def _presence_orphans(latest: DataFrame) -> DataFrame:
-    o, d = F.col("_n.n_operational"), F.col("_n.n_diagnostic")
+    o, d = F.col("n_operational"), F.col("n_diagnostic")
     op_lost = latest.filter((o > 0) & (d == 0)).select(
         "fragment", "vin", "ts", F.lit("Operational").alias("present_group"),
         F.lit("Diagnostic").alias("missing_group"), o.cast("bigint").alias("copies"),

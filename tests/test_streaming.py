@@ -107,6 +107,12 @@ def test_loss_detection_resume_never_repeats_rows(spark, small_dir, scratch):
     assert_same(again, small_dir, LOSS_REPORT_SQL)
 
 
+def test_loss_detection_keeps_no_keys_in_state(spark, small_dir, scratch):
+    assert jobs.stream_loss_detection(spark, small_dir, scratch).count() > 0
+    (progress,) = os.listdir(f"{scratch}/_checkpoints")
+    assert not os.path.exists(f"{scratch}/_checkpoints/{progress}/state")
+
+
 def test_windowed_counts_close_by_watermark(spark, small_dir, scratch):
     landing, out = f"{scratch}/landing", f"{scratch}/out"
     land(small_dir, "vehicle_logs", landing, 4, "ts NULLS FIRST")
