@@ -89,6 +89,30 @@ WHERE coalesce(CASE WHEN o IS NOT NULL AND d IS NOT NULL THEN greatest(o, d) END
 # ----- stream_sample_readings ---------------------------------------------------------------
 SAMPLE = "fragment string, vin string, ts timestamp_ntz, deliveries bigint"
 SAMPLE_SIZE = 1_000
+#: The first 32 bits of a hash are less than this.
+DRAWS = 1 << 32
+
+
+def least_draws(rows: DataFrame, size: int) -> DataFrame:
+    """The rows of each range whose hash is under a bound that leaves ``size`` readings or few more, or all
+    if there are no more. So no task has to hold or sort the readings of a whole table.
+
+    Hashes are spread evenly, so the number of readings tells where the bound lies. It is checked, and
+    raised where too few readings are under it.
+    """
+    draw = F.conv(F.substring(draw_key(), 1, 8), 16, 10).cast("long")
+    readings = rows.groupBy("fragment").agg(F.approx_count_distinct(F.xxhash64("vin", "ts")).alias("n")).collect()
+    bounds = {r.fragment: min(DRAWS, 2 * (size + 50) * DRAWS // r.n) for r in readings}
+    while True:
+        bound = F.lit(0)
+        for name, most in bounds.items():
+            bound = F.when(F.col("fragment") == name, most).otherwise(bound)
+        under = rows.where(draw < bound)
+        held = {r.fragment: r.n for r in under.groupBy("fragment").agg(F.count_distinct("vin", "ts").alias("n")).collect()}
+        few = [name for name, most in bounds.items() if most < DRAWS and held.get(name, 0) < size]
+        if not few:
+            return under
+        bounds |= {name: min(DRAWS, 4 * bounds[name]) for name in few}
 
 
 def stream_sample_readings(
@@ -108,7 +132,7 @@ def stream_sample_readings(
     def sink(batch: DataFrame, batch_id: int) -> None:
         if wh.has_tag("sample", tagged(batch_id)):
             return
-        new = batch.groupBy("fragment", "vin", "ts").agg(F.count("*").alias("deliveries"))
+        new = least_draws(batch, size).groupBy("fragment", "vin", "ts").agg(F.count("*").alias("deliveries"))
         both = wh.read_or_empty("sample", SAMPLE).unionByName(new).groupBy("fragment", "vin", "ts").agg(F.sum("deliveries").alias("deliveries"))
         best = both.withColumn("draw_rank", F.row_number().over(order)).where(F.col("draw_rank") <= size).drop("draw_rank")
         wh.replace("sample", best, tag=tagged(batch_id))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from hashlib import md5
 
 import pytest
 
@@ -58,3 +59,13 @@ def test_streams_resume(spark, odd_dir, scratch, job):
     if job is alerts.stream_overdue_parts:
         given = Warehouse(spark, f"{scratch}/out").read("alerts")
         assert given.groupBy("vin", "ts", "arrived_at").count().where("count > 1").count() == 0
+
+
+def test_sample_is_drawn_from_few_readings(spark):
+    # One range has 40,000 readings, each sent twice; the other has fewer than the sample.
+    sent = spark.range(80_000).selectExpr("'H1' AS fragment", "'V' || id % 40000 AS vin", "TIMESTAMP_NTZ'2026-03-02 00:00:00' AS ts")
+    few = spark.range(30).selectExpr("'H2' AS fragment", "'W' || id AS vin", "TIMESTAMP_NTZ'2026-03-02 00:00:00' AS ts")
+    left = [(r.fragment, r.vin) for r in alerts.least_draws(sent.unionByName(few), 50).collect()]
+    draws = sorted((f"V{i}" for i in range(40_000)), key=lambda vin: md5(f"42|{vin}|2026-03-02 00:00:00.000000".encode()).hexdigest())
+    assert all(left.count(("H1", vin)) == 2 for vin in draws[:50])
+    assert len(left) < 1_000 and sum(fragment == "H2" for fragment, _ in left) == 30
