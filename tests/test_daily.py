@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from hashlib import md5
+from pathlib import Path
 
 import pytest
 
@@ -48,6 +49,29 @@ def test_new_partition_versions_hold_no_purged_row(spark, small_dir, scratch):
     assert sizes and all(held.get(k, n) == n for k, n in sizes.items())
 
 
+def test_many_partition_versions_take_little_space(spark, scratch):
+    # 20,000 readings of one day, of which one is purged on each of 12 days; made up for the test.
+    at = "timestampadd(MICROSECOND, id * 4000000 + pmod(hash(id), 1000000), TIMESTAMP_NTZ'2026-03-02 00:00:00') AS ts"
+    key = ["'H1' AS fragment", at, "'V' || id % 7 AS vin"]
+    tables = {
+        "operational_store": spark.range(20_000).selectExpr(*key, "INT(id % 90) AS speed", "INT(50) AS fuel_level", "'Depot' AS location"),
+        "diagnostic_store": spark.range(20_000).selectExpr(*key, "INT(id % 40) AS engine_temp"),
+        "purge_requests": spark.range(12).selectExpr("id AS request_id", *key[1:], "timestampadd(DAY, id, TIMESTAMP_NTZ'2026-03-05 08:00:00') AS requested_at"),
+    }
+    for name, df in tables.items():
+        df.coalesce(1).write.parquet(f"{scratch}/in/{name}.parquet")
+    replaced = daily.purge_in_daily_batches(spark, f"{scratch}/in", f"{scratch}/out")
+    assert rows(replaced.groupBy("group_fragment").count()) == [("H1_Diagnostic", 12), ("H1_Operational", 12)]
+
+    written = Warehouse(spark, f"{scratch}/out").read("partitions")
+    sizes = {tuple(r) for r in written.groupBy("group_fragment", "version").count().collect()}
+    assert sizes == {(f"H1_{group}", n, 20_000 - n) for group in ("Operational", "Diagnostic") for n in range(1, 13)}
+    # The version in use has a folder of its own; the others can be deleted together.
+    assert rows(written.selectExpr("version = 12", "up_to").distinct()) == [(False, 11), (True, 12)]
+    space = lambda folder: sum(f.stat().st_size for f in Path(folder).rglob("*_store.parquet/*.parquet" if folder.endswith("in") else "*.parquet"))
+    assert space(f"{scratch}/out/partitions") < 4 * space(f"{scratch}/in")
+
+
 @pytest.mark.parametrize("job", [alerts.stream_overdue_parts, alerts.stream_sample_readings])
 def test_streams_resume(spark, odd_dir, scratch, job):
     logs, source = read_table(spark, odd_dir, "vehicle_logs").orderBy("received_at").collect(), f"{scratch}/in"
